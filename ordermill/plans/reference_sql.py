@@ -1,0 +1,27 @@
+"""DuckDB statements stating what several reports return, over the input tables
+registered as views under their own names. They serve as independent checks of
+the Spark jobs: each statement reads ``order_rows`` through the ``silver`` rows
+of ``silver_rows.sql``, which fixes the types the bronze layer infers for the
+order export columns (quantity bigint, ship_postal_code double, b2b boolean)."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def _read(name: str) -> str:
+    return (_HERE / f"{name}.sql").read_text()
+
+
+def over_silver(name: str) -> str:
+    """The statement ``<name>.sql`` preceded by the silver rows of order_rows."""
+    return f"WITH {_read('silver_rows')}\nSELECT * FROM (\n{_read(name)}\n) AS report"
+
+
+REPORTS_WITH_SQL = (
+    "gold_daily_sales", "status_profile", "gold_monthly_category", "distinct_orders_daily",
+    "sales_by_ship_state", "negative_quantity_rows", "order_line_counts", "category_status_pivot",
+    "round_metrics",
+)
