@@ -10,8 +10,17 @@ ORDER_TABLES = ("order_rows", "export_batches", "export_files", "status_updates"
 
 
 def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read input table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read input table ``name`` stored as ``<tables_dir>/<name>.parquet``.
+
+    A table stored in fewer splits than the cluster has task slots (one large row
+    group, say) is spread over all slots once, so the per-row parsing that follows
+    is not left to a single task; a table with enough splits is read as it is.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots and df.inputFiles():
+        df = df.repartition(slots)
+    return df
 
 
 class TableStore:
