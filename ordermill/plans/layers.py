@@ -226,3 +226,54 @@ def run_metrics_log(spark: SparkSession, tables_dir: str, at=None, store_root: s
                                 "column_count", "column_names")
     store.append(entry, "run_metrics")
     return store.read("run_metrics")
+
+
+# --- partitioned and incremental gold ----------------------------------------------------
+
+def with_order_month(gold: DataFrame) -> DataFrame:
+    return gold.withColumn("order_month", F.trunc(F.to_date("orderdate"), "month"))
+
+
+def gold_partitioned_by_month(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Gold stored partitioned by order month. The newest month is then recomputed
+    and written with dynamic partition overwrite, which replaces that month alone;
+    the whole table is read back."""
+    store = TableStore(spark, store_root or scratch_folder(spark, "gold_by_month"))
+    gold = with_order_month(daily_sales(silver_rows(spark, tables_dir)))
+    store.replace(gold, GOLD_TABLE, partition_by=["order_month"])
+    newest = store.read(GOLD_TABLE).agg(F.max("order_month")).first()[0]
+    if newest is not None:
+        fresh = with_order_month(daily_sales(silver_rows(spark, tables_dir).where(
+            F.trunc(F.to_date("orderdate"), "month") == F.lit(newest))))
+        store.replace_partitions(fresh, GOLD_TABLE, ["order_month"])
+    return store.read(GOLD_TABLE).select(*GOLD_COLUMNS, "order_month")
+
+
+def refresh_gold_days(silver: DataFrame, new_lines: DataFrame, store: TableStore, table: str = GOLD_TABLE) -> None:
+    """Recompute gold for the order days present among ``new_lines`` from all of
+    ``silver`` and replace just those days (gold is stored partitioned by day)."""
+    touched = new_lines.select(F.to_date("orderdate").alias("order_day")).where(F.col("order_day").isNotNull()).distinct()
+    part = silver.withColumn("order_day", F.to_date("orderdate")).join(touched, "order_day", "left_semi")
+    fresh = daily_sales(part).withColumn("order_day", F.to_date("orderdate"))
+    store.replace_partitions(fresh, table, ["order_day"])
+
+
+def gold_incremental_refresh(spark: SparkSession, tables_dir: str, cutoff: str = "2025-07-01 00:00:00",
+                             store_root: str | None = None) -> DataFrame:
+    """Gold built from the lines exported before ``cutoff``, then refreshed for the
+    order days the later lines touch, replacing only those days' rows.
+
+    Column types are inferred once over all landed lines, as a fixed bronze
+    schema would be, so old and new lines are typed alike.
+    """
+    store = TableStore(spark, store_root or scratch_folder(spark, "gold_incremental"))
+    raw = read_input(spark, tables_dir, "order_rows")
+    types = infer_types(raw)
+    at = F.lit(cutoff).cast("timestamp_ntz")
+    old = clean(apply_types(raw.where(F.col("exported_at") < at), types))
+    store.replace(daily_sales(old).withColumn("order_day", F.to_date("orderdate")), GOLD_TABLE, ["order_day"])
+    new_raw = raw.where(F.col("exported_at") >= at)
+    new_parsed = coerce_dates(apply_types(new_raw, types))
+    everything = clean(apply_types(raw, types))
+    refresh_gold_days(everything, new_parsed, store)
+    return store.read(GOLD_TABLE).select(*GOLD_COLUMNS)
