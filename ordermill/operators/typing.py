@@ -34,28 +34,28 @@ def _not_boolean(v):
 
 
 def type_report(df: DataFrame, columns=None) -> DataFrame:
-    """One row per text column: column_name, inferred_type, non_null."""
+    """One row per text column: column_name, inferred_type, non_null.
+
+    Columns are unpivoted to (name, value) pairs so that one small set of tests
+    runs per value, and counted per name with map-side partial aggregation.
+    """
     columns = list(columns) if columns is not None else names_of_type(df, T.StringType)
     if not columns:
         return df.sparkSession.createDataFrame([], "column_name string, inferred_type string, non_null bigint")
-    aggs = []
-    for i, name in enumerate(columns):
-        v = null_tokens(F.col(quote(name)))
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.count_if(_not_long(v)).alias(f"l{i}"),
-            F.count_if(_not_double(v)).alias(f"d{i}"),
-            F.count_if(_not_boolean(v)).alias(f"b{i}"),
-        ]
-    stats = df.agg(*aggs)
-    rows = []
-    for i, name in enumerate(columns):
-        n, l, d, b = (F.col(f"{p}{i}") for p in "nldb")
-        kind = (F.when(n == 0, "string").when(l == 0, "bigint").when(d == 0, "double")
-                .when(b == 0, "boolean").otherwise("string"))
-        rows.append(F.struct(F.lit(name).alias("column_name"), kind.alias("inferred_type"),
-                             n.cast("bigint").alias("non_null")))
-    return stats.select(F.inline(F.array(*rows)))
+    pairs = df.select(*[F.col(quote(c)) for c in columns]).unpivot(
+        [], [quote(c) for c in columns], "column_name", "raw")
+    v = null_tokens(F.col("raw"))
+    stats = pairs.groupBy("column_name").agg(
+        F.count(v).alias("n"), F.count_if(_not_long(v)).alias("l"),
+        F.count_if(_not_double(v)).alias("d"), F.count_if(_not_boolean(v)).alias("b"))
+    n, l, d, b = (F.col(x) for x in "nldb")
+    kind = (F.when(n == 0, "string").when(l == 0, "bigint").when(d == 0, "double")
+            .when(b == 0, "boolean").otherwise("string"))
+    present = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _pos int")
+    return (present.join(stats, "column_name", "left")
+            .select("column_name", F.coalesce(kind, F.lit("string")).alias("inferred_type"),
+                    F.coalesce(n, F.lit(0)).cast("bigint").alias("non_null"), "_pos")
+            .orderBy("_pos").drop("_pos"))
 
 
 def infer_types(df: DataFrame, columns=None) -> dict[str, str]:
