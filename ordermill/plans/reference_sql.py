@@ -23,5 +23,6 @@ def over_silver(name: str) -> str:
 REPORTS_WITH_SQL = (
     "gold_daily_sales", "status_profile", "gold_monthly_category", "distinct_orders_daily",
     "sales_by_ship_state", "negative_quantity_rows", "order_line_counts", "category_status_pivot",
-    "round_metrics",
+    "round_metrics", "cancellation_rate_by_category", "b2b_share_daily", "size_mix_by_category",
+    "top_categories_per_day",
 )

@@ -20,6 +20,10 @@ REPORTS = {
     "order_line_counts": baskets.order_line_counts,
     "category_status_pivot": sales.category_status_pivot,
     "round_metrics": sales.round_metrics,
+    "cancellation_rate_by_category": sales.cancellation_rate_by_category,
+    "b2b_share_daily": sales.b2b_share_daily,
+    "size_mix_by_category": sales.size_mix_by_category,
+    "top_categories_per_day": sales.top_categories_per_day,
 }
 
 
