@@ -23,7 +23,8 @@ def global_rank(df: DataFrame, column: str, name: str = "rank", descending: bool
     values = (df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v"))
               .agg(F.count(F.lit(1)).alias("_n")))
     order = F.col("_v").desc() if descending else F.col("_v").asc()
-    ranged = values.repartitionByRange(ranges, order).withColumn("_r", F.spark_partition_id())
+    # Range bounds come from a sample, so the assignment is stored once and reused.
+    ranged = values.repartitionByRange(ranges, order).withColumn("_r", F.spark_partition_id()).checkpoint()
     within = Window.partitionBy("_r").orderBy(order)
     before = within.rowsBetween(Window.unboundedPreceding, -1)
     weight = F.lit(1) if dense else F.col("_n")

@@ -20,9 +20,16 @@ def over_silver(name: str) -> str:
     return f"WITH {_read('silver_rows')}\nSELECT * FROM (\n{_read(name)}\n) AS report"
 
 
+def standalone(name: str) -> str:
+    """The statement ``<name>.sql``, which reads only the input tables."""
+    return _read(name)
+
+
+STANDALONE_SQL = ("status_update_lag",)
+
 REPORTS_WITH_SQL = (
     "gold_daily_sales", "status_profile", "gold_monthly_category", "distinct_orders_daily",
     "sales_by_ship_state", "negative_quantity_rows", "order_line_counts", "category_status_pivot",
     "round_metrics", "cancellation_rate_by_category", "b2b_share_daily", "size_mix_by_category",
-    "top_categories_per_day",
+    "top_categories_per_day", "time_to_delivery", "return_rate_by_sku", "top_skus_by_quantity",
 )

@@ -24,6 +24,9 @@ REPORTS = {
     "b2b_share_daily": sales.b2b_share_daily,
     "size_mix_by_category": sales.size_mix_by_category,
     "top_categories_per_day": sales.top_categories_per_day,
+    "return_rate_by_sku": sales.return_rate_by_sku,
+    "top_skus_by_quantity": sales.top_skus_by_quantity,
+    "time_to_delivery": statuses.time_to_delivery,
 }
 
 
@@ -44,7 +47,8 @@ def test_report_matches_sql(spark, data_dir, name, folder):
     if not os.path.isdir(tables):
         pytest.skip(f"no {folder} tables")
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW order_rows AS SELECT * FROM read_parquet('{tables}/order_rows.parquet')")
+    for t in ("order_rows", "status_updates"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
     want = _rows(con.execute(reference_sql.over_silver(name)).fetchall())
     got = _rows([tuple(r) for r in REPORTS[name](spark, tables).collect()])
     assert got == want
