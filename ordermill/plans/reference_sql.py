@@ -25,7 +25,10 @@ def standalone(name: str) -> str:
     return _read(name)
 
 
-STANDALONE_SQL = ("status_update_lag",)
+STANDALONE_SQL = (
+    "status_update_lag", "strip_strings", "postal_code_repair", "category_variants", "redelivered_batches",
+    "pending_batches", "future_dated_rows", "null_profile",
+)
 
 REPORTS_WITH_SQL = (
     "gold_daily_sales", "status_profile", "gold_monthly_category", "distinct_orders_daily",

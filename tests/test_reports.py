@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.plans import baskets, layers, reference_sql, sales, statuses
+from ordermill.plans import baskets, batches, layers, quality, reference_sql, sales, statuses
 
 REPORTS = {
     "gold_daily_sales": layers.gold_daily_sales,
@@ -27,6 +27,14 @@ REPORTS = {
     "return_rate_by_sku": sales.return_rate_by_sku,
     "top_skus_by_quantity": sales.top_skus_by_quantity,
     "time_to_delivery": statuses.time_to_delivery,
+    "status_update_lag": statuses.status_update_lag,
+    "strip_strings": quality.strip_strings,
+    "postal_code_repair": quality.postal_code_repair,
+    "category_variants": quality.category_variants,
+    "redelivered_batches": batches.redelivered_batches,
+    "pending_batches": batches.pending_batches,
+    "future_dated_rows": batches.future_dated_rows,
+    "null_profile": quality.null_profile,
 }
 
 
@@ -47,9 +55,11 @@ def test_report_matches_sql(spark, data_dir, name, folder):
     if not os.path.isdir(tables):
         pytest.skip(f"no {folder} tables")
     con = duckdb.connect()
-    for t in ("order_rows", "status_updates"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
-    want = _rows(con.execute(reference_sql.over_silver(name)).fetchall())
+    for f in os.listdir(tables):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{tables}/{f}')")
+    sql = reference_sql.standalone(name) if name in reference_sql.STANDALONE_SQL else reference_sql.over_silver(name)
+    want = _rows(con.execute(sql).fetchall())
     got = _rows([tuple(r) for r in REPORTS[name](spark, tables).collect()])
     assert got == want
 
