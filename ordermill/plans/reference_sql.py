@@ -35,4 +35,18 @@ REPORTS_WITH_SQL = (
     "sales_by_ship_state", "negative_quantity_rows", "order_line_counts", "category_status_pivot",
     "round_metrics", "cancellation_rate_by_category", "b2b_share_daily", "size_mix_by_category",
     "top_categories_per_day", "time_to_delivery", "return_rate_by_sku", "top_skus_by_quantity",
+    "promotion_usage",
+    "weekday_profile",
+    "category_share_of_day",
+    "fulfilment_channel_mix",
+    "gold_daily_revenue",
+    "daily_sales_rollup",
+    "category_running_total",
+    "category_moving_average",
+    "day_over_day_change",
+    "multi_category_orders",
+    "discontinued_sku_sales",
+    "sku_catalog_mismatch",
+    "price_outliers",
+    "silver_latest_lines",
 )

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.plans import baskets, batches, layers, quality, reference_sql, sales, statuses
+from ordermill.plans import baskets, batches, layers, quality, reference_sql, sales, statuses, timeseries
 
 REPORTS = {
     "gold_daily_sales": layers.gold_daily_sales,
@@ -35,6 +35,20 @@ REPORTS = {
     "pending_batches": batches.pending_batches,
     "future_dated_rows": batches.future_dated_rows,
     "null_profile": quality.null_profile,
+    "promotion_usage": baskets.promotion_usage,
+    "weekday_profile": sales.weekday_profile,
+    "category_share_of_day": sales.category_share_of_day,
+    "fulfilment_channel_mix": sales.fulfilment_channel_mix,
+    "gold_daily_revenue": sales.gold_daily_revenue,
+    "daily_sales_rollup": sales.daily_sales_rollup,
+    "category_running_total": timeseries.category_running_total,
+    "category_moving_average": timeseries.category_moving_average,
+    "day_over_day_change": timeseries.day_over_day_change,
+    "multi_category_orders": baskets.multi_category_orders,
+    "discontinued_sku_sales": quality.discontinued_sku_sales,
+    "sku_catalog_mismatch": quality.sku_catalog_mismatch,
+    "price_outliers": quality.price_outliers,
+    "silver_latest_lines": statuses.silver_latest_lines,
 }
 
 
