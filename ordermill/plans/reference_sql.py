@@ -28,6 +28,14 @@ def standalone(name: str) -> str:
 STANDALONE_SQL = (
     "status_update_lag", "strip_strings", "postal_code_repair", "category_variants", "redelivered_batches",
     "pending_batches", "future_dated_rows", "null_profile",
+    "late_row_report",
+    "data_freshness",
+    "coerce_dates",
+    "select_by_name",
+    "duplicate_row_report",
+    "order_status_upsert",
+    "status_transition_counts",
+    "heavy_hitter_skus",
 )
 
 REPORTS_WITH_SQL = (
@@ -49,4 +57,6 @@ REPORTS_WITH_SQL = (
     "sku_catalog_mismatch",
     "price_outliers",
     "silver_latest_lines",
+    "sku_pair_affinity",
+    "gold_reconciliation",
 )

@@ -26,15 +26,5 @@ def run_until_done(query, timeout_s: float | None = None):
     return query
 
 
-def dropped_by_watermark(query) -> int:
-    """Rows the query's stateful operators dropped as too late, over its progress reports."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
-            v = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += v or 0
-    return total
-
-
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,7 +14,7 @@ from ..functions.numbers import ratio, round_half_even
 from ..operators.cleaning import strip_strings
 from ..operators.metrics import VALID_STATUSES
 from ..operators.typing import apply_types
-from .common import dropped_by_watermark, epoch_log_writer, run_until_done
+from .common import epoch_log_writer, run_until_done
 
 log = logging.getLogger(__name__)
 
@@ -39,39 +40,58 @@ def typed_lines(lines: DataFrame, types=None) -> DataFrame:
 
 def stream_gold_daily(spark: SparkSession, folder: str, schema: T.StructType, sink_dir: str, checkpoint_dir: str,
                       lateness_days: int = 7, timeout_s: float | None = None) -> DataFrame:
-    """Daily gold KPIs kept current while export batches stream in.
-
-    Lines are typed, date-parsed and deduplicated; event time is the order day.
-    The watermark trails the greatest order day of the earlier batches by
-    ``lateness_days``; a line whose day is before it is dropped as late. The
-    aggregate runs in update mode; every micro-batch's changed groups go to an
-    epoch log, and the current table keeps each group's latest row.
+    """Daily gold KPIs kept current while export batches stream in, one export
+    batch per micro-batch.
+
+    Lines are typed, date-parsed, deduplicated within their batch and stripped;
+    event time is the order day. The watermark in force for a batch is the
+    greatest order day of all earlier batches minus ``lateness_days``, and a line
+    dated before it is dropped as late - exactly, not at the engine's discretion.
+    Each micro-batch writes its per-(day, category) partial sums and its newest
+    order day under its batch id, so a replayed batch replaces its own rows; the
+    current table sums the partials.
     """
-    lines = typed_lines(order_line_stream(spark, folder, schema))
-    lines = lines.withColumn("event_time", F.to_date("orderdate").cast("timestamp")).where(F.col("event_time").isNotNull())
-    # Spark drops rows at or before the watermark; one extra millisecond of delay
-    # keeps lines dated exactly ``lateness_days`` before the newest day.
-    lines = lines.withWatermark("event_time", f"{lateness_days} days 1 millisecond")
-    lines = strip_strings(lines.dropDuplicates())
-    net = F.when(F.col("orderstatus").isin(*VALID_STATUSES), F.col("quantity")).otherwise(F.lit(0))
-    agg = (lines.where(F.col("category").isNotNull())
-           .groupBy("event_time", "category")
-           .agg(F.sum("quantity").alias("_gross"), F.sum(net).alias("_net"), F.count("orderid").alias("total_orders")))
-    q = (agg.writeStream.outputMode("update").foreachBatch(epoch_log_writer(sink_dir))
+    partials, marks = f"{sink_dir}/partials", f"{sink_dir}/marks"
+
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        lines = typed_lines(batch).withColumn("order_day", F.to_date("orderdate")).where(F.col("order_day").isNotNull())
+        lines = strip_strings(lines.dropDuplicates())
+        newest = _newest_day_before(spark, marks, epoch_id)
+        watermark = F.date_sub(F.lit(newest), lateness_days) if newest is not None else None
+        late = (F.col("order_day") < watermark) if watermark is not None else F.lit(False)
+        lines = lines.withColumn("_late", late)
+        net = F.when(F.col("orderstatus").isin(*VALID_STATUSES), F.col("quantity")).otherwise(F.lit(0))
+        kept = lines.where(~F.col("_late") & F.col("category").isNotNull())
+        sums = kept.groupBy("order_day", "category").agg(
+            F.sum("quantity").alias("_gross"), F.sum(net).alias("_net"), F.count("orderid").alias("_orders"))
+        epoch_log_writer(partials)(sums, epoch_id)
+        mark = lines.agg(F.max("order_day").alias("max_day"), F.count_if("_late").alias("late_lines"))
+        epoch_log_writer(marks)(mark, epoch_id)
+
+    q = (order_line_stream(spark, folder, schema).writeStream.foreachBatch(process)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     run_until_done(q, timeout_s)
-    log.info("late lines dropped by the watermark: %s", dropped_by_watermark(q))
-    return current_gold(spark.read.parquet(sink_dir))
-
-
-def current_gold(log_df: DataFrame) -> DataFrame:
-    latest = log_df.groupBy("event_time", "category").agg(F.max_by(F.struct("_gross", "_net", "total_orders"), "epoch").alias("g"))
-    gross = F.coalesce(F.col("g._gross"), F.lit(0))
-    return latest.select(
-        F.to_date("event_time").alias("order_day"), "category",
-        gross.alias("gross_revenue"), F.coalesce(F.col("g._net"), F.lit(0)).alias("net_amount"),
-        F.col("g.total_orders").alias("total_orders"),
-        round_half_even(ratio(gross, F.col("g.total_orders"))).alias("average_ticket"))
+    dropped = spark.read.parquet(marks).agg(F.sum("late_lines")).first()[0]
+    log.info("late lines dropped by the watermark: %s", dropped)
+    return current_gold(spark.read.parquet(partials))
+
+
+def _newest_day_before(spark: SparkSession, marks: str, epoch_id: int):
+    """Greatest order day recorded by micro-batches before ``epoch_id`` (None if none)."""
+    try:
+        table = spark.read.parquet(marks)
+    except AnalysisException:
+        return None
+    return table.where(F.col("epoch") < epoch_id).agg(F.max("max_day")).first()[0]
+
+
+def current_gold(partials: DataFrame) -> DataFrame:
+    """Gold rows from the summed per-batch partials."""
+    g = partials.groupBy("order_day", "category").agg(
+        F.coalesce(F.sum("_gross"), F.lit(0)).alias("gross_revenue"),
+        F.coalesce(F.sum("_net"), F.lit(0)).alias("net_amount"),
+        F.sum("_orders").alias("total_orders"))
+    return g.withColumn("average_ticket", round_half_even(ratio("gross_revenue", "total_orders")))
 
 
 def stream_dedup_rows(spark: SparkSession, folder: str, schema: T.StructType, sink_dir: str, checkpoint_dir: str,
