@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.plans import baskets, batches, layers, quality, reference_sql, sales, statuses, timeseries
+from ordermill.plans import approx, baskets, batches, layers, quality, reference_sql, sales, statuses, timeseries
 
 REPORTS = {
     "gold_daily_sales": layers.gold_daily_sales,
@@ -49,6 +49,16 @@ REPORTS = {
     "sku_catalog_mismatch": quality.sku_catalog_mismatch,
     "price_outliers": quality.price_outliers,
     "silver_latest_lines": statuses.silver_latest_lines,
+    "late_row_report": batches.late_row_report,
+    "data_freshness": batches.data_freshness,
+    "coerce_dates": quality.coerce_dates,
+    "select_by_name": quality.select_by_name,
+    "duplicate_row_report": batches.duplicate_row_report,
+    "order_status_upsert": statuses.order_status_upsert,
+    "status_transition_counts": statuses.status_transition_counts,
+    "heavy_hitter_skus": approx.heavy_hitter_skus,
+    "sku_pair_affinity": baskets.sku_pair_affinity,
+    "gold_reconciliation": sales.gold_reconciliation,
 }
 
 
