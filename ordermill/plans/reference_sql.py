@@ -59,4 +59,9 @@ REPORTS_WITH_SQL = (
     "silver_latest_lines",
     "sku_pair_affinity",
     "gold_reconciliation",
+    "gold_partitioned_by_month",
+    "category_backfill",
+    "order_status_reconcile",
+    "silver_quarantine",
+    "category_anomaly_days",
 )

@@ -59,6 +59,11 @@ REPORTS = {
     "heavy_hitter_skus": approx.heavy_hitter_skus,
     "sku_pair_affinity": baskets.sku_pair_affinity,
     "gold_reconciliation": sales.gold_reconciliation,
+    "gold_partitioned_by_month": layers.gold_partitioned_by_month,
+    "category_backfill": quality.category_backfill,
+    "order_status_reconcile": statuses.order_status_reconcile,
+    "silver_quarantine": quality.silver_quarantine,
+    "category_anomaly_days": timeseries.category_anomaly_days,
 }
 
 
