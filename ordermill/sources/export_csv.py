@@ -23,7 +23,7 @@ from ..functions.text import null_tokens
 from ..operators.columns import normalize_name_expr
 
 # Widest header a file may have; a record with more fields than this fails the read.
-MAX_COLUMNS = 128
+MAX_COLUMNS = 64
 
 CSV_OPTIONS = {
     "header": "false",
@@ -76,13 +76,16 @@ def with_cells(raw: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
 
 
 def header_table(cells: DataFrame) -> DataFrame:
-    """One row per file: export_id, _hrid (id of its header record), header (raw names)."""
+    """One row per file: export_id, _hrid (id of its header record), header (raw names).
+
+    The table is stored once (one small row per file), so the files are parsed
+    once for their headers and once for their data, however often it is used."""
     heads = cells.groupBy("export_id").agg(
         F.min("_rid").alias("_hrid"), F.min_by("cells", "_rid").alias("header"))
     # Trailing header positions that are null are padding, not columns.
     width = F.aggregate(F.sequence(F.lit(1), F.size("header")), F.lit(0),
                         lambda acc, i: F.when(F.element_at("header", i).isNotNull(), i).otherwise(acc))
-    return heads.withColumn("header", F.slice("header", 1, width))
+    return heads.withColumn("header", F.slice("header", 1, width)).checkpoint()
 
 
 def named_header(header):

@@ -18,7 +18,7 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots and df.inputFiles():
+    if df.rdd.getNumPartitions() < slots:
         df = df.repartition(slots)
     return df
 
