@@ -29,10 +29,13 @@ def global_rank(df: DataFrame, column: str, name: str = "rank", descending: bool
     before = within.rowsBetween(Window.unboundedPreceding, -1)
     weight = F.lit(1) if dense else F.col("_n")
     ranged = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(before), F.lit(0)))
-    sizes = ranged.groupBy("_r").agg(F.sum(weight).alias("_size"))
-    # One row per range: a window over it is tiny.
-    offsets = sizes.withColumn("_offset", F.coalesce(
-        F.sum("_size").over(Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    ranks = (ranged.join(F.broadcast(offsets), "_r")
-             .select(F.col("_v"), (F.col("_offset") + F.col("_local") + 1).cast("int").alias(name)))
+    # One row per range (at most ``ranges`` rows) reaches the driver, which turns
+    # the sizes into running offsets.
+    sizes = sorted((r[0], r[1]) for r in ranged.groupBy("_r").agg(F.sum(weight)).collect())
+    offsets, total = [], 0
+    for r, size in sizes:
+        offsets += [F.lit(r), F.lit(total)]
+        total += size
+    offset = F.element_at(F.create_map(*offsets), F.col("_r")) if offsets else F.lit(0)
+    ranks = ranged.select(F.col("_v"), (offset + F.col("_local") + 1).cast("int").alias(name))
     return (df.join(ranks, df[column].eqNullSafe(ranks["_v"]), "left").drop("_v"))

@@ -50,8 +50,9 @@ def multi_category_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sku_pairs(silver: DataFrame, min_orders: int = 3):
     """(pairs with orders >= min_orders, per-sku order counts, number of orders)."""
+    # The distinct (order, product) pairs feed three branches; stored once, silver is built once.
     s = (silver.where(F.col("orderid").isNotNull() & F.col("sku").isNotNull())
-         .select("orderid", F.upper("sku").alias("sku")).distinct())
+         .select("orderid", F.upper("sku").alias("sku")).distinct().checkpoint())
     per_sku = s.groupBy("sku").agg(F.count(F.lit(1)).alias("sku_orders"))
     frequent = per_sku.where(F.col("sku_orders") >= min_orders).select("sku")
     sets = item_sets(s.join(frequent, "sku", "left_semi"), "orderid", "sku")

@@ -200,7 +200,8 @@ def gold_reconciliation(spark: SparkSession, tables_dir: str, fail: bool = True)
     With ``fail`` the job raises when any day disagrees.
     """
     from .layers import daily_sales
-    s = silver_rows(spark, tables_dir)
+    # The columns both sides need, stored once so silver is built once.
+    s = silver_rows(spark, tables_dir).select("orderdate", "category", "quantity", "orderstatus", "orderid").checkpoint()
     kept = s.where(F.col("orderdate").isNotNull() & F.col("category").isNotNull())
     silver = kept.groupBy(order_day().alias("order_day")).agg(
         units().alias("silver_units"), F.count("orderid").alias("silver_orders"))

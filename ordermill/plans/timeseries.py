@@ -25,7 +25,11 @@ def daily_units(silver: DataFrame, by=("category",)) -> DataFrame:
 
 
 def fill_calendar(daily: DataFrame, by=("category",)) -> DataFrame:
-    """Every calendar day from each key's first to last day; missing days get 0 units."""
+    """Every calendar day from each key's first to last day; missing days get 0 units.
+
+    The daily totals (one row per key and day) are stored once, since both the
+    spans and the join read them."""
+    daily = daily.checkpoint()
     spans = daily.groupBy(*by).agg(F.min("order_day").alias("_first"), F.max("order_day").alias("_last"))
     days = spans.select(*by, "_first", F.explode(F.sequence("_first", "_last")).alias("order_day"))
     return (days.join(daily, [*by, "order_day"], "left")
@@ -52,7 +56,7 @@ def day_over_day_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The shifts are equi-joins on the day, so no window runs over the whole series.
     """
-    daily = daily_units(silver_rows(spark, tables_dir), by=())
+    daily = daily_units(silver_rows(spark, tables_dir), by=()).checkpoint()
     bounds = daily.agg(F.min("order_day").alias("_first"), F.max("order_day").alias("_last"))
     cal = bounds.select(F.explode(F.sequence("_first", "_last")).alias("order_day"))
     filled = cal.join(daily, "order_day", "left").select("order_day", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"))
