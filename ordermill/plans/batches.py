@@ -6,14 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import MISSING_TOKENS
 from ..operators.columns import quote
 from ..operators.joins import broadcast_if_small
 from ..session import scratch_folder
 from ..sources import export_csv
 from ..sources.tables import TableStore, read_input
-from .common import month_of, order_day
-from .layers import bronze_rows, silver_rows
+from .common import month_of
 from ..functions.dates import parse_timestamp
 
 # The text columns of an order export, in export order, after header normalisation.

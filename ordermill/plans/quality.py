@@ -87,12 +87,17 @@ def strip_strings(spark: SparkSession, tables_dir: str, columns=("orderstatus",
 
 
 @pandas_udf(T.StringType())
-def _city_key(values):
+def _city_key_udf(values):
     import unicodedata
     from ..functions.text import WHITESPACE
     return values.map(lambda s: None if s is None else unicodedata.normalize("NFC", s.strip(WHITESPACE)).casefold())
 
 
+# Marked nondeterministic only so the optimizer evaluates it once per spelling
+# instead of copying it into the filter that follows.
+_city_key = _city_key_udf.asNondeterministic()
+
+
 def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ship city spellings grouped by a key that ignores case, outer whitespace and
     Unicode composition, with the most used spelling as display name.

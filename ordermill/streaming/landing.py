@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..plans.batches import ORDER_COLUMNS
 from ..sources import export_csv
