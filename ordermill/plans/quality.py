@@ -124,7 +124,7 @@ def category_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     canon = (_catalog(spark, tables_dir).groupBy(F.lower("category").alias("_k"))
              .agg(F.min("category").alias("canonical")))
     raw = raw.withColumn("stripped", strip("raw_category"))
-    out = raw.join(F.broadcast(canon), F.lower(raw["stripped"]) == canon["_k"], "left")
+    out = raw.join(broadcast_if_small(canon), F.lower(raw["stripped"]) == canon["_k"], "left")
     kind = (F.when(F.col("raw_category").isNull() | is_missing_token("raw_category"), "null")
             .when(F.col("stripped") == "", "blank")
             .when(F.col("raw_category") == F.col("canonical"), "exact")
