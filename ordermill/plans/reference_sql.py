@@ -64,4 +64,7 @@ REPORTS_WITH_SQL = (
     "order_status_reconcile",
     "silver_quarantine",
     "category_anomaly_days",
+    "medallion_refresh",
+    "sku_bundle_components",
+    "gold_without_status",
 )

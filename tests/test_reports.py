@@ -64,6 +64,9 @@ REPORTS = {
     "order_status_reconcile": statuses.order_status_reconcile,
     "silver_quarantine": quality.silver_quarantine,
     "category_anomaly_days": timeseries.category_anomaly_days,
+    "medallion_refresh": layers.medallion_refresh,
+    "sku_bundle_components": baskets.sku_bundle_components,
+    "gold_without_status": layers.gold_without_status,
 }
 
 
