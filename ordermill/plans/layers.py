@@ -94,8 +94,21 @@ def bronze_rows(spark: SparkSession, tables_dir: str, schema: dict[str, str] | N
     return type_bronze(read_input(spark, tables_dir, "order_rows"), schema)
 
 
+# Session setting naming a stored silver table for the reports to read. Unset,
+# every report builds silver from order_rows itself.
+STORED_SILVER_CONF = "ordermill.silver.path"
+
+
 def silver_rows(spark: SparkSession, tables_dir: str, at=None, formats=None) -> DataFrame:
-    """Silver rows of the landed order rows."""
+    """Silver rows of the landed order rows.
+
+    When the session names a stored silver table (``ordermill.silver.path``, as
+    written by ``medallion_refresh``), reports read it instead of typing and
+    deduplicating every order line again; otherwise silver is built here.
+    """
+    stored = spark.conf.get(STORED_SILVER_CONF, None)
+    if stored and at is None and formats is None:
+        return spark.read.parquet(stored)
     return clean(bronze_rows(spark, tables_dir), at=at, formats=formats)
 
 
@@ -174,6 +187,10 @@ class MedallionRun:
     def bronze(self) -> str:
         return self.store.replace(bronze_rows(self.spark, self.tables_dir), BRONZE_TABLE)
 
+    def silver_path(self) -> str:
+        """Where the stored silver table lives, for ``ordermill.silver.path``."""
+        return self.store.path(SILVER_TABLE)
+
     def silver(self) -> str:
         return self.store.replace(clean(self.store.read(BRONZE_TABLE), at=self.at), SILVER_TABLE)
 

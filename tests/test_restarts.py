@@ -60,3 +60,17 @@ def test_incremental_append_is_exactly_once(spark, tables):
     cols = rows.columns
     assert same(store.read("bronze").select(*cols), rows.select(*cols))
     assert store.read("loaded_batches").select("export_id").distinct().count() == len(ids)
+
+
+def test_reports_read_stored_silver_when_named(spark, tables):
+    from ordermill.plans import sales
+    root = scratch_folder(spark, "stored-silver")
+    layers.medallion_refresh(spark, tables, at="2026-01-01 00:00:00", store_root=root)
+    built = sales.status_profile(spark, tables).checkpoint()
+    spark.conf.set(layers.STORED_SILVER_CONF, TableStore(spark, root).path(layers.SILVER_TABLE))
+    try:
+        stored = sales.status_profile(spark, tables)
+        assert "silver_sales_clean" in stored.inputFiles()[0]
+        assert same(stored, built)
+    finally:
+        spark.conf.unset(layers.STORED_SILVER_CONF)
