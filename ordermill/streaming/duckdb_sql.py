@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from ..plans import reference_sql as batch_sql
+from ..plans import duckdb_sql as batch_sql
 
 _HERE = Path(__file__).parent
 

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.plans import approx, baskets, batches, layers, quality, reference_sql, sales, statuses, timeseries
+from ordermill.plans import approx, baskets, batches, layers, quality, duckdb_sql, sales, statuses, timeseries
 
 REPORTS = {
     "gold_daily_sales": layers.gold_daily_sales,
@@ -90,7 +90,7 @@ def test_report_matches_sql(spark, data_dir, name, folder):
     for f in os.listdir(tables):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{tables}/{f}')")
-    sql = reference_sql.standalone(name) if name in reference_sql.STANDALONE_SQL else reference_sql.over_silver(name)
+    sql = duckdb_sql.standalone(name) if name in duckdb_sql.STANDALONE_SQL else duckdb_sql.over_silver(name)
     want = _rows(con.execute(sql).fetchall())
     got = _rows([tuple(r) for r in REPORTS[name](spark, tables).collect()])
     assert got == want
