@@ -178,14 +178,20 @@ class MedallionRun:
     a second run with the same audit time gives identical tables.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, store: TableStore, at=None):
+    def __init__(self, spark: SparkSession, tables_dir: str, store: TableStore, at=None,
+                 quarantine: DataFrame | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.store = store
         self.at = at if at is not None else datetime.now().replace(microsecond=0)
+        self.quarantine = quarantine
 
     def bronze(self) -> str:
-        return self.store.replace(bronze_rows(self.spark, self.tables_dir), BRONZE_TABLE)
+        rows = bronze_rows(self.spark, self.tables_dir)
+        if self.quarantine is not None:
+            # Batches that failed validation stay out of every layer.
+            rows = rows.join(self.quarantine.select("export_id").distinct(), "export_id", "left_anti")
+        return self.store.replace(rows, BRONZE_TABLE)
 
     def silver_path(self) -> str:
         """Where the stored silver table lives, for ``ordermill.silver.path``."""

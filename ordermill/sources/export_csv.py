@@ -41,9 +41,10 @@ BROADCAST_FILES = 200_000
 
 
 def land_export_bodies(export_files: DataFrame, folder: str) -> str:
-    """Write each body as one file under ``<folder>/export_id=<id>/``."""
+    """Write each body as one file under ``<folder>/export_id=<id>/``; later
+    deliveries add their own export folders beside the earlier ones."""
     (export_files.select("export_id", "body")
-     .write.mode("errorifexists").partitionBy("export_id").text(folder))
+     .write.mode("append").partitionBy("export_id").text(folder))
     return folder
 
 

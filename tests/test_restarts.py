@@ -74,3 +74,15 @@ def test_reports_read_stored_silver_when_named(spark, tables):
         assert same(stored, built)
     finally:
         spark.conf.unset(layers.STORED_SILVER_CONF)
+
+
+def test_quarantined_batches_stay_out_of_the_layers(spark, tables):
+    rows = read_input(spark, tables, "order_rows")
+    bad = rows.select("export_id").distinct().orderBy("export_id").limit(1)
+    bad_id = bad.first().export_id
+    store = TableStore(spark, scratch_folder(spark, "quarantine-run"))
+    run = layers.MedallionRun(spark, tables, store, at="2026-01-01 00:00:00", quarantine=bad)
+    run.run()
+    bronze = store.read(layers.BRONZE_TABLE)
+    assert bronze.where(F.col("export_id") == bad_id).count() == 0
+    assert bronze.count() == rows.where(F.col("export_id") != bad_id).count()

@@ -72,3 +72,22 @@ def test_order_state_stream_equals_batch_merge(spark):
     got = {r.orderid: (r.status, r.update_id) for r in out.collect()}
     want = {r.orderid: (r.status, r.update_id) for r in merge_status(None, df).collect()}
     assert got == want == {"o1": ("Delivered", 2), "o2": ("pending", 4)}
+
+
+def test_landing_restart_reads_only_new_files(spark):
+    from ordermill.sources.export_csv import land_export_bodies
+    from ordermill.streaming.landing import land_export_stream
+    root = tempfile.mkdtemp(prefix="stream-landing-")
+    watch, sink, ck = (os.path.join(root, d) for d in ("watch", "sink", "ck"))
+    first = spark.createDataFrame(
+        [(1, "a.csv", "OrderID,OrderDate,SKU\nA1,2024-01-01,K1\nA2,NA,K2\n")], "export_id bigint, file_name string, body string")
+    # A later file with another header spelling and an extra column.
+    second = spark.createDataFrame(
+        [(2, "b.csv", "Order ID,SKU,Style,OrderDate\r\nB1,K3,x,2024-01-02\r\n")], "export_id bigint, file_name string, body string")
+    land_export_bodies(first, watch)
+    out = land_export_stream(spark, watch, sink, ck)
+    assert out.count() == 2
+    land_export_bodies(second, watch)
+    out = land_export_stream(spark, watch, sink, ck)
+    got = sorted((r.export_id, r.orderid, r.orderdate, r.sku) for r in out.collect())
+    assert got == [(1, "A1", "2024-01-01", "K1"), (1, "A2", "NA", "K2"), (2, None, "2024-01-02", "K3")]
