@@ -44,8 +44,9 @@ def zero_sum(c):
 
 
 def aggregate(df: DataFrame, keys, sums=(), counts=()) -> DataFrame:
-    """Per key: zero-default sums and non-null counts, keys returned as columns."""
-    aggs = [zero_sum(F.col(quote(c))).alias(c) for c in sums]
+    """Per key: zero-default sums (NaN counts as missing) and non-null counts,
+    keys returned as columns; partial sums are combined before the shuffle."""
+    aggs = [zero_sum(_amount(df, c)).alias(c) for c in sums]
     aggs += [F.count(F.col(quote(c))).alias(c) for c in counts]
     return df.groupBy(*[F.col(quote(k)) for k in keys]).agg(*aggs)
 

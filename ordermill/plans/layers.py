@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.numbers import nan_to_null, ratio, round_half_even
 from ..operators.cleaning import audit_timestamp, coerce_dates, drop_duplicates, strip_strings
 from ..operators.columns import quote, require_columns
-from ..operators.metrics import VALID_STATUSES, drop_null_keys, table_shape, zero_sum
+from ..operators.metrics import (VALID_STATUSES, aggregate, drop_null_keys, net_amount, round_metrics,
+                                 table_shape, with_ratio)
 from ..operators.typing import apply_types, infer_types, type_columns
 from ..session import scratch_folder
 from ..sources import export_csv
@@ -53,13 +53,6 @@ def clean(df: DataFrame, at: datetime | str | None = None, formats=None) -> Data
             .transform(strip_strings))
 
 
-def _amount(df: DataFrame, name: str):
-    c = F.col(quote(name))
-    if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
-        c = nan_to_null(c)
-    return c
-
-
 def daily_sales(df: DataFrame, date: str = "orderdate", category: str = "category",
                 amount: str = "quantity", status: str = "orderstatus", order_id: str = "orderid",
                 valid=VALID_STATUSES) -> DataFrame:
@@ -69,22 +62,20 @@ def daily_sales(df: DataFrame, date: str = "orderdate", category: str = "categor
     out; '' is a valid category. Net counts the amount only for a status exactly
     in ``valid``; without a status column every row counts. total_orders counts
     non-null ids, not distinct ones. The ticket divides gross by that count,
-    rounded half to even to two decimals, null for a zero count.
+    rounded half to even to two decimals, null for a zero count. One shuffle:
+    the grouped sums are combined map-side.
     """
     require_columns(df, [date, category, amount, order_id], "gold_daily_sales")
-    a = _amount(df, amount)
-    net = F.when(F.col(quote(status)).isin(*valid), a).otherwise(F.lit(0)) if status in df.columns else a
-    rows = drop_null_keys(df, [date, category])
-    out = rows.groupBy(F.col(quote(date)).alias("orderdate"), F.col(quote(category)).alias("category")).agg(
-        zero_sum(a).alias("gross_revenue"),
-        zero_sum(net).alias("net_amount"),
-        F.count(F.col(quote(order_id))).alias("total_orders"),
-    )
-    out = out.withColumn("average_ticket", round_half_even(ratio("gross_revenue", "total_orders")))
-    for c in ("gross_revenue", "net_amount"):
-        if isinstance(out.schema[c].dataType, (T.DoubleType, T.FloatType)):
-            out = out.withColumn(c, round_half_even(c))
-    return out.select(*GOLD_COLUMNS)
+    net = "_net_amount"
+    gated = net_amount(df, amount, status, valid, name=net)
+    totals = aggregate(drop_null_keys(gated, [date, category]), [date, category],
+                       sums=[amount, net], counts=[order_id])
+    named = totals.select(
+        F.col(quote(date)).alias("orderdate"), F.col(quote(category)).alias("category"),
+        F.col(quote(amount)).alias("gross_revenue"), F.col(net).alias("net_amount"),
+        F.col(quote(order_id)).alias("total_orders"))
+    ticketed = with_ratio(named, "gross_revenue", "total_orders", "average_ticket")
+    return round_metrics(ticketed, ["gross_revenue", "net_amount", "average_ticket"]).select(*GOLD_COLUMNS)
 
 
 # --- inputs --------------------------------------------------------------------------
