@@ -151,6 +151,19 @@ def ingest_export_files(spark: SparkSession, export_files: DataFrame, store: Tab
     return BRONZE_TABLE
 
 
+def ingest_csv_path(spark: SparkSession, path: str, store: TableStore, schema: dict[str, str] | None = None) -> str:
+    """Bronze from headed CSV files at any path (file, folder or glob): files combine
+    by normalised header name, missing tokens are nulled, each column is typed by
+    inference (or ``schema``), and the bronze table is replaced."""
+    text = export_csv.read_headed_csv(spark, path)
+    store.replace(text, "bronze_text")
+    text = store.read("bronze_text")
+    names = [c for c in text.columns if c != "source_file"]
+    types = schema if schema is not None else infer_types(text, names)
+    store.replace(apply_types(text, types), BRONZE_TABLE)
+    return BRONZE_TABLE
+
+
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze table from every raw export file; logs its shape."""
     store = TableStore(spark, scratch_folder(spark, "bronze"))

@@ -71,11 +71,12 @@ def read_cells(spark: SparkSession, folder: str, max_columns: int = MAX_COLUMNS)
 def with_cells(raw: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
     spare = F.col(f"_c{max_columns}")
     checked = F.when(spare.isNull(), cells_of(raw, max_columns)).otherwise(
-        F.raise_error(F.concat(F.lit(f"a CSV record has more than {max_columns} fields in export "),
+        F.raise_error(F.concat(F.lit(f"a CSV record has more than {max_columns} fields in "),
                                F.col("export_id").cast("string"))))
     return raw.select("export_id", F.monotonically_increasing_id().alias("_rid"), checked.alias("cells"))
 
 
+
 def header_table(cells: DataFrame) -> DataFrame:
     """One row per file: export_id, _hrid (id of its header record), header (raw names).
 
@@ -143,3 +144,20 @@ def column_union(heads: DataFrame) -> list[str]:
               .agg(F.min(F.struct("export_id", "position")).alias("first"))
               .orderBy("first").collect())
     return [r.normalized_name for r in firsts]
+
+
+def read_headed_csv(spark: SparkSession, path: str, null_missing: bool = True,
+                    max_columns: int = MAX_COLUMNS) -> DataFrame:
+    """Every headed CSV file under ``path`` (a file, folder or glob) as text rows
+    with one column per normalised header name, plus ``source_file``.
+
+    Files combine by name: a column absent from a file is null there. With
+    ``null_missing`` the missing-value tokens become null.
+    """
+    raw = (spark.read.schema(cell_schema(max_columns, key=None)).options(**CSV_OPTIONS).csv(path)
+           .withColumn("export_id", F.col("_metadata.file_path")))
+    cells = with_cells(raw, max_columns)
+    heads = header_table(cells)
+    names = column_union(heads)
+    return (named_columns(data_records(cells, heads), names, null_missing)
+            .withColumnRenamed("export_id", "source_file"))

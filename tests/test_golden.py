@@ -79,3 +79,20 @@ def test_gold_names_missing_columns(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 1), "x")], "orderdate timestamp_ntz, category string")
     with pytest.raises(ValueError, match="quantity"):
         daily_sales(df)
+
+
+def test_csv_files_at_a_path(spark):
+    import tempfile
+    from ordermill.plans.layers import ingest_csv_path
+    folder = tempfile.mkdtemp(prefix="csv-path-")
+    with open(f"{folder}/a.csv", "w", newline="") as f:
+        f.write(GOLDEN_CSV)
+    with open(f"{folder}/b.csv", "w", newline="") as f:
+        f.write('Category,OrderID,Extra\r\nBooks,Z1,"x, y"\r\n')
+    store = TableStore(spark, scratch_folder(spark, "csv-path"))
+    ingest_csv_path(spark, folder, store)
+    bronze = store.read(BRONZE_TABLE)
+    assert bronze.count() == 17
+    z = bronze.where(F.col("orderid") == "Z1").first()
+    assert z.category == "Books" and z.extra == "x, y" and z.quantity is None
+    assert dict(bronze.dtypes)["quantity"] == "bigint"
