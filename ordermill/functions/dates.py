@@ -88,3 +88,16 @@ def ntz_literal(value) -> Column:
     """A timestamp_ntz literal from a naive datetime or ISO text, free of time zones."""
     text = value if isinstance(value, str) else value.isoformat(sep=" ")
     return F.lit(text).cast("timestamp_ntz")
+
+
+EPOCH = "1970-01-01 00:00:00"
+
+
+def micros_between(start, end) -> Column:
+    """Microseconds from ``start`` to ``end`` (timestamp_ntz), without time zones."""
+    return F.timestamp_diff("MICROSECOND", col_of(start), col_of(end))
+
+
+def micros_since_epoch(c) -> Column:
+    """A timestamp_ntz as microseconds since 1970-01-01 00:00, without time zones."""
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), col_of(c))

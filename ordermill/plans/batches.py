@@ -12,7 +12,7 @@ from ..session import scratch_folder
 from ..sources import export_csv
 from ..sources.tables import TableStore, read_input
 from .common import month_of
-from ..functions.dates import parse_timestamp
+from ..functions.dates import micros_between, parse_timestamp
 
 # The text columns of an order export, in export order, after header normalisation.
 ORDER_COLUMNS = (
@@ -107,8 +107,7 @@ def redelivered_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = F.min_by(F.struct("exported_at", "export_id"), F.struct("exported_at", "export_id")).over(w)
     b = b.withColumn("_orig", first)
     b = b.where(F.col("export_id") != F.col("_orig.export_id"))
-    hours = F.floor((F.unix_micros(F.col("exported_at").cast("timestamp")) -
-                     F.unix_micros(F.col("_orig.exported_at").cast("timestamp"))) / F.lit(3_600_000_000)).cast("bigint")
+    hours = F.floor(micros_between(F.col("_orig.exported_at"), F.col("exported_at")) / F.lit(3_600_000_000)).cast("bigint")
     return b.select("export_id", "file_name", "exported_at", F.col("_orig.export_id").alias("original_export_id"),
                     hours.alias("hours_after_original"))
 
@@ -166,8 +165,7 @@ def late_row_report(spark: SparkSession, tables_dir: str, late_days: int = 7) ->
 def future_dated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose parsed order date is later than the export that delivered them."""
     lines = _parsed_lines(spark, tables_dir).where(F.col("orderdate") > F.col("exported_at"))
-    ahead = F.floor((F.unix_micros(F.col("orderdate").cast("timestamp")) -
-                     F.unix_micros(F.col("exported_at").cast("timestamp"))) / F.lit(86_400_000_000)).cast("int")
+    ahead = F.floor(micros_between("exported_at", "orderdate") / F.lit(86_400_000_000)).cast("int")
     return lines.select("export_id", "orderid", "orderdate", "exported_at", ahead.alias("days_ahead"))
 
 
