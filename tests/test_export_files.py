@@ -128,3 +128,16 @@ def test_bronze_ingest_from_files(spark, tables):
     for f in files_of(tables):
         names |= {h.lower().replace(" ", "_") for h in records(f["body"])[0]}
     assert set(bronze.columns) == names | {"export_id"}
+
+
+def test_incremental_append_holds_rows_and_file_lines_once(spark, tables):
+    out = batches.bronze_incremental_append(spark, tables)
+    rows = pq.read_table(os.path.join(tables, "order_rows.parquet")).num_rows
+    file_lines = sum(len(records(f["body"])[1]) for f in files_of(tables))
+    assert out.count() == rows + file_lines
+    exported = {b["export_id"]: b["exported_at"] for b in pq.read_table(os.path.join(tables, "export_batches.parquet")).to_pylist()}
+    for f in files_of(tables):
+        got = out.where(F.col("export_id") == f["export_id"]).select("exported_at").distinct().collect()
+        assert [r.exported_at for r in got] == [exported[f["export_id"]]]
+    # Text is kept as written: missing tokens are not nulled.
+    assert out.where(F.col("quantity").isin("NA", "N/A", "NaN")).count() > 0
