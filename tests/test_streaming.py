@@ -91,3 +91,21 @@ def test_landing_restart_reads_only_new_files(spark):
     out = land_export_stream(spark, watch, sink, ck)
     got = sorted((r.export_id, r.orderid, r.orderdate, r.sku) for r in out.collect())
     assert got == [(1, "A1", "2024-01-01", "K1"), (1, "A2", "NA", "K2"), (2, None, "2024-01-02", "K3")]
+
+
+def test_dedup_stream_restart_emits_each_distinct_line_once(spark):
+    from ordermill.streaming.orders import stream_dedup_rows
+    root = tempfile.mkdtemp(prefix="stream-dedup-")
+    folder, sink, ck = (os.path.join(root, d) for d in ("in", "sink", "ck"))
+    t1, t2 = dt.datetime(2024, 1, 20), dt.datetime(2024, 1, 21)
+    first = [line(1, t1, "a", "2024-01-20", "Toys", "2"), line(1, t1, "a", "2024-01-20", "Toys", "2"),
+             line(1, t1, "a", "2024-01-20", "Toys ", "2")]
+    # A redelivery of the same line under a new batch is a new line.
+    second = [line(2, t2, "a", "2024-01-20", "Toys", "2"), line(2, t2, None, None, None, None)]
+    spark.createDataFrame(first, COLS).coalesce(1).write.parquet(f"{folder}/batch000")
+    schema = spark.read.parquet(f"{folder}/batch000").schema
+    assert stream_dedup_rows(spark, folder, schema, sink, ck).count() == 2
+    spark.createDataFrame(second, COLS).coalesce(1).write.parquet(f"{folder}/batch001")
+    out = stream_dedup_rows(spark, folder, schema, sink, ck)
+    assert out.count() == 4
+    assert out.exceptAll(spark.createDataFrame(first + second, COLS).distinct()).count() == 0
