@@ -12,25 +12,34 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is set."""
+    """The shared checkpoint folder of the session.
+
+    When the session names none, a folder under the SQL warehouse directory (the
+    shared location the session already stores tables in) is set as the
+    checkpoint folder.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            spark.sparkContext.setCheckpointDir(root)
+            root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs store tables and cut lineage under it, "
-            "so point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs store tables and cut lineage under it, "
+                "so point it at a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(warehouse.rstrip("/") + "/ordermill_checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, setting ``fallback`` only when none is set."""
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
+    if not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
         spark.sparkContext.setCheckpointDir(fallback)
-        return checkpoint_root(spark)
+    return checkpoint_root(spark)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
