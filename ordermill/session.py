@@ -8,38 +8,32 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    When the session names none, a folder under the SQL warehouse directory (the
-    shared location the session already stores tables in) is set as the
-    checkpoint folder.
+    A session on a cluster must name one. A local session that names none uses a
+    folder under its SQL warehouse, since all of its tasks share this machine.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: jobs store tables and cut lineage under it, "
-                "so point it at a folder every executor can reach")
-        spark.sparkContext.setCheckpointDir(warehouse.rstrip("/") + "/ordermill_checkpoints")
-        root = spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, setting ``fallback`` only when none is set."""
-    if not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.sparkContext.setCheckpointDir(fallback)
-    return checkpoint_root(spark)
+        if not root:
+            if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+                raise RuntimeError("spark.checkpoint.dir is not set: jobs store tables and cut lineage under it, "
+                                   "so point it at a folder that every executor can reach")
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ordermill_checkpoints"
+        context.setCheckpointDir(root)
+    return context.getCheckpointDir().rstrip("/")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, so that later
+    steps neither repeat its work nor depend on the executors that did it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
