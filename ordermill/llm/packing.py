@@ -40,7 +40,8 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {"": b""}
 
-    def _encode(self, part: str) -> bytes:
+    def encode(self, part: str) -> bytes:
+        """Ids of one non-empty part between spaces."""
         # A plain word is one piece for the model itself, without the search for pieces.
         word, end = (part[:-1], part[-1]) if part[-1] in ".," else (part, "")
         if word.isascii() and word.isalpha():
@@ -58,7 +59,7 @@ class WordIds:
             if ids is None:
                 if len(known) >= REMEMBERED_WORDS:
                     known.clear()
-                ids = known[part] = self._encode(part) if part else b""
+                ids = known[part] = self.encode(part) if part else b""
             out.append(ids)
         return b"".join(out)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .embedding_duplicates import embedding_duplicates
+from .language_model import score_texts
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
 from .packing import pack_documents
@@ -63,6 +64,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared_passages(table(spark, tables_dir, "documents"))
 
 
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of each document under models of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = score_texts(table(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document, learnt from the labels of four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0

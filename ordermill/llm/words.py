@@ -44,8 +44,8 @@ def _power_tables(size: int) -> list[np.ndarray]:
     return _powers
 
 
-def _chunk_words(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in ``data`` and the number of words of each text."""
+def _chunk_words(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hashes of all words in ``data``, the number of words of each text, and each word's start and end."""
     space = separators[data]
     border = np.zeros(len(data) + 1, bool)
     border[bounds] = True
@@ -57,25 +57,49 @@ def _chunk_words(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray) -
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[_LOWER[data]] * power[:len(data)], out=sums[1:])
     hashes = scramble((sums[ends] - sums[starts]) * inverse[starts])
-    return hashes, np.diff(np.searchsorted(starts, bounds))
+    return hashes, np.diff(np.searchsorted(starts, bounds)), starts, ends
 
 
-def word_hashes(texts: pa.Array, separators: np.ndarray = _SPACE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(index of the first text, hashes of all words, words per text) for runs of texts.
-    Nulls have no words."""
+def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of all texts and where each begins; nulls are empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-    first = 0
-    while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK, "right")) - 1)
-        last = min(last, len(texts))
-        hashes, counts = _chunk_words(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], separators)
-        yield first, hashes, counts
+    return (np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)), offsets
+
+
+def _chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    first, n = 0, len(offsets) - 1
+    while first < n:
+        last = min(n, max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK, "right")) - 1))
+        yield first, last
         first = last
 
 
+def word_hashes(texts: pa.Array, separators: np.ndarray = _SPACE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(index of the first text, hashes of all words, words per text) for runs of texts.
+    Nulls have no words."""
+    data, offsets = _bytes(texts)
+    for first, last in _chunks(offsets):
+        hashes, counts, _, _ = _chunk_words(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], separators)
+        yield first, hashes, counts
+
+
+def distinct_words(texts: pa.Array, counted: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """All distinct words of ``texts``, and how often each is in those that are ``counted``."""
+    data, offsets = _bytes(texts)
+    parts = [(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)]
+    for first, last in _chunks(offsets):
+        hashes, counts, starts, ends = _chunk_words(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], _SPACE)
+        own, at, word = np.unique(hashes, return_index=True, return_inverse=True)
+        times = np.bincount(word, np.repeat(counted[first:last], counts), minlength=len(own)).astype(np.int64)
+        parts.append((own, times, starts[at] + offsets[first], ends[at] + offsets[first]))
+    hashes, times, starts, ends = (np.concatenate(x) for x in zip(*parts))
+    own, at, word = np.unique(hashes, return_index=True, return_inverse=True)
+    low = _LOWER[data].tobytes()
+    return [low[i:j] for i, j in zip(starts[at].tolist(), ends[at].tolist())], np.bincount(word, times, minlength=len(own)).astype(np.int64)
+
+
 _ORDER = _rng.integers(0, 2**64, 64, dtype=np.uint64) | np.uint64(1)
 
 
