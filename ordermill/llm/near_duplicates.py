@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
 from ..session import cut_lineage
+from .selection import documents_in
 from .words import scramble, shingles, word_hashes
 
 # Retained hashes of a set, and how many neighbouring ones make a key. Two sets at the lowest
@@ -72,8 +73,7 @@ def estimated(a: Column, b: Column) -> Column:
 
 def confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full sets have a Jaccard similarity of ``percent`` or more."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = cut_lineage(_full_sets(docs.join(wanted, "doc_id", "left_semi"), width))
+    sets = _full_sets(documents_in(docs, pairs.select(F.explode(F.array("a", "b")))), width)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,7 +107,6 @@ def compare_lists(members: DataFrame, docs: DataFrame, width: int, percent: int)
     dealt out as pairs of blocks. Longer sketches bound the similarity here: sets no larger
     than one are compared exactly, and of their pairs one per two components is enough.
     """
-    ids = members.select(F.col("id").alias("doc_id")).distinct()
 
     def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +114,7 @@ def compare_lists(members: DataFrame, docs: DataFrame, width: int, percent: int)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array([n for n, _ in sets], pa.int64()),
                                               pa.array([x for _, x in sets], pa.binary())], ["id", "n", "wide"])
 
-    wide = docs.join(ids, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(widen, "id long, n long, wide binary")
+    wide = documents_in(docs, members.select("id")).mapInArrow(widen, "id long, n long, wide binary")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     tasks = (members.withColumn("blocks", blocks).withColumn("own", own)
@@ -199,7 +198,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = cut_lineage(links.unionAll(confirm(more, docs, width, percent)))
     labels = connected_components(links, "a", "b")
 
-    # What its lists' first sets leave apart is compared with all other members of its lists.
+    # What its lists' first sets leave apart is compared with all other members of its lists. Two members have been compared.
     placed = labelled(labelled(postings, labels, "id", "component"), labels, "first", "main")
     apart = placed.withColumn("apart", F.col("component") != F.col("main"))
     lists = apart.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.max("apart").alias("open")).where("open")
