@@ -47,7 +47,7 @@ def _compile(fmt: str) -> tuple[str, dict[str, int]]:
         groups[name] = len(groups) + 1
         regex += part
         pos = m.end()
-    regex += re.escape(fmt[pos:]) + "$"
+    regex += re.escape(fmt[pos:]) + r"\z"
     for required in ("year", "month", "day"):
         if required not in groups:
             raise ValueError(f"date format {fmt!r} lacks a {required} field")

@@ -33,8 +33,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     logarithm of the number of nodes, not with the length of a chain. Edges with a
     null end or from a node to itself are ignored.
     """
-    now = cut_lineage(edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"))
-                      .where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col("a") != F.col("b"))).distinct())
+    now = cut_lineage(edges.where(F.col(src) != F.col(dst))
+                      .select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")).distinct())
     seen, print_now = None, _fingerprint(now)
     while print_now != seen and print_now[0]:
         seen, now = print_now, cut_lineage(_nearer_root(now))

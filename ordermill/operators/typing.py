@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 from ..functions.text import null_tokens
 from .columns import names_of_type, quote
 
-LONG_TEXT = r"^[+-]?[0-9]+$"
-DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+LONG_TEXT = r"^[+-]?[0-9]+\z"
+DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 TYPE_NAMES = ("bigint", "double", "boolean", "string")
 
 

@@ -46,20 +46,17 @@ def _unit_hash(cols, seed: int):
     return (F.abs(h % F.lit(1 << 52)).cast("double") / F.lit(float(1 << 52)))
 
 
-# Categories whose sampling rates are passed to tasks as a literal map; more
-# than this and the rates are joined instead.
-MAX_LITERAL_STRATA = 100_000
+# Sampled lines that are ranked in one window.
+LINES_PER_WINDOW = 1000
 
 
-def stratified_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, minimum: int = 5,
-                      seed: int = 7, exact_below: int = 1000) -> DataFrame:
+def stratified_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, minimum: int = 5, seed: int = 7) -> DataFrame:
     """About ``fraction`` of the lines of every category, at least ``minimum`` (or
     all) from small ones, drawn uniformly without replacement and reproducibly.
 
-    Each line gets a seeded hash of its content in [0, 1). Categories whose target
-    k is below ``exact_below`` take exactly the k lines with the smallest hash,
-    ranked among a small oversample (so the window holds about k rows); larger
-    ones keep lines with hash < k/n, whose count is within a few percent of k.
+    Each line gets a seeded hash of its content in [0, 1), and every category takes
+    exactly the k lines with the smallest hash. A slightly larger draw is ranked in
+    windows over ranges of the hash, whose sizes give each range its first rank.
     """
     s = silver_rows(spark, tables_dir).where(F.col("category").isNotNull())
     cols = ["export_id", "orderid", "sku", "category", "quantity", "orderstatus"]
@@ -67,22 +64,16 @@ def stratified_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.
     # Only the reported columns and the hash are kept, stored once: the sampling
     # below reads this narrow copy twice instead of rebuilding silver.
     s = s.select(*cols, "_u").checkpoint()
-    sizes = s.groupBy("category").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    sizes = s.groupBy("category").agg(F.count(F.lit(1)).alias("_n"))
     k = F.greatest(F.least(F.col("_n"), F.lit(minimum)), F.round(F.col("_n") * fraction)).cast("bigint")
     margin = F.col("_k") + F.lit(4.0) * F.sqrt(F.col("_k")) + F.lit(10.0)
-    plan = sizes.withColumn("_k", k).withColumn(
-        "_p", F.when(F.col("_k") < exact_below, F.least(F.lit(1.0), margin / F.col("_n")))
-        .otherwise(F.col("_k") / F.col("_n")))
-    if plan.count() <= MAX_LITERAL_STRATA:
-        rates = plan.collect()
-        p_map = F.create_map(*[x for r in rates for x in (F.lit(r.category), F.lit(float(r._p)))])
-        k_map = F.create_map(*[x for r in rates for x in (F.lit(r.category), F.lit(int(r._k)))])
-        cand = s.where(F.col("_u") < F.element_at(p_map, F.col("category"))).withColumn(
-            "_k", F.element_at(k_map, F.col("category")))
-    else:
-        cand = s.join(plan.select("category", "_k", "_p"), "category").where(F.col("_u") < F.col("_p"))
-    small = cand.where(F.col("_k") < exact_below)
-    small = small.withColumn("_r", F.row_number().over(Window.partitionBy("category").orderBy("_u", "export_id", "orderid", "sku")))
-    small = small.where(F.col("_r") <= F.col("_k"))
-    large = cand.where(F.col("_k") >= exact_below)
-    return small.select(*cols).unionByName(large.select(*cols))
+    plan = (sizes.withColumn("_k", k).withColumn("_p", F.least(F.lit(1.0), margin / F.col("_n")))
+            .withColumn("_ranges", F.ceil(margin / LINES_PER_WINDOW)))
+    drawn = (s.join(plan.drop("_n"), "category").where(F.col("_u") < F.col("_p"))
+             .withColumn("_range", F.floor(F.col("_u") / F.col("_p") * F.col("_ranges"))).checkpoint())
+    earlier = Window.partitionBy("category").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    first = drawn.groupBy("category", "_range").count().select(
+        "category", "_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_first"))
+    within = Window.partitionBy("category", "_range").orderBy("_u", "export_id", "orderid", "sku")
+    return (drawn.withColumn("_r", F.row_number().over(within)).join(first, ["category", "_range"])
+            .where(F.col("_r") + F.col("_first") <= F.col("_k")).select(*cols))

@@ -54,7 +54,7 @@ def header_drift_report(spark: SparkSession, tables_dir: str, expected=ORDER_COL
     files, _, _, heads = _landed_files(spark, tables_dir, "drift")
     names = export_csv.named_header(F.col("header"))
     exp = F.array(*[F.lit(n) for n in expected])
-    present = F.filter(names, lambda n: F.array_contains(exp, n))
+    present = F.array_distinct(F.filter(names, lambda n: F.array_contains(exp, n)))
     in_order = F.filter(exp, lambda n: F.array_contains(names, n))
     h = heads.select("export_id",
                      F.filter(exp, lambda n: ~F.array_contains(names, n)).alias("missing"),
