@@ -29,7 +29,7 @@ from .words import scramble, shingles, word_hashes
 # similarity allowed, 0.8, share no key once in a hundred thousand pairs; at 0.85, once in two million.
 SKETCH, RUN = 32, 3
 # Retained hashes for comparing the members of a list, and how many members are compared at a time.
-WIDE, BLOCK = 256, 512
+WIDE, BLOCK = 1024, 512
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
@@ -104,13 +104,14 @@ def compare_lists(members: DataFrame, docs: DataFrame, width: int, percent: int)
     """Pairs (a, b) from different components of a list that may be similar enough.
 
     ``members`` has key, id, component, apart and the list's ``members``. Long lists are
-    dealt out as pairs of blocks. Longer sketches bound the similarity here: sets no larger
-    than one are compared exactly, and of their pairs one per two components is enough.
+    dealt out as pairs of blocks. Longer sketches, of 32 bits a value, bound the similarity here:
+    sets no larger than one are compared whole, and of their pairs one per two components
+    is enough.
     """
 
     def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(s), s[:WIDE].tobytes()) for s in _sets(batch, width)]
+            sets = [(len(s), np.sort(s[:WIDE].astype(np.uint32)).tobytes()) for s in _sets(batch, width)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array([n for n, _ in sets], pa.int64()),
                                               pa.array([x for _, x in sets], pa.binary())], ["id", "n", "wide"])
 
@@ -129,7 +130,7 @@ def compare_lists(members: DataFrame, docs: DataFrame, width: int, percent: int)
             if len(group) < 2 or not group["apart"].any():
                 continue
             ids, n, component, own = (group[c].to_numpy() for c in ("id", "n", "component", "own"))
-            sketches = [np.frombuffer(x, np.int64) for x in group["wide"]]
+            sketches = [np.frombuffer(x, np.uint32) for x in group["wide"]]
             bits, linked = _overlaps(sketches), set()
             for x in np.flatnonzero(group["apart"].to_numpy()):
                 near = (component != component[x]) & (100 * np.minimum(n, n[x]) >= percent * np.maximum(n, n[x]))
@@ -137,9 +138,10 @@ def compare_lists(members: DataFrame, docs: DataFrame, width: int, percent: int)
                 near = np.flatnonzero(near)
                 both = np.bitwise_count(bits[near] & bits[x]).sum(axis=1, dtype=np.int64)
                 exact = (n[near] <= WIDE) & (n[x] <= WIDE)
-                # A sketch holds a similar set's share of its values but for a spread of a few per cent.
+                # What sketches of similar sets share, less five standard deviations.
+                least = percent / (100 + percent) * (1 + np.minimum(n[near], n[x]) / np.maximum(n[near], n[x])) * WIDE
                 close = np.where(exact, 100 * both >= percent * (n[near] + n[x] - both),
-                                 both >= (percent / 100 - 0.15) * np.minimum(np.minimum(n[near], n[x]), WIDE))
+                                 both >= np.minimum(least, np.minimum(n[near], n[x])) - 2.5 * np.sqrt(WIDE))
                 for y, sure in zip(near[close], exact[close]):
                     pair = (min(component[x], component[y]), max(component[x], component[y]))
                     if pair not in linked:

@@ -87,8 +87,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, max_positi
     to 1, and predicted (1 from 0.5 on). Null and empty texts hold no word and get a score too.
 
     Labels (doc_id, toxic) of documents for which ``learn`` holds train the classifier, at
-    most ``max_positive`` confirmed toxic texts and ``max_unlabelled`` others, in the order
-    of a hash of their ids. The class prior is the toxic share of those labels.
+    most ``max_positive`` confirmed toxic texts; ``max_unlabelled`` of all those documents,
+    toxic or not, serve as unlabelled. Both are taken in the order of a hash of their ids. The class prior is the toxic share of those labels.
     """
     known = labels.where(learn & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     total, toxic = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
@@ -97,7 +97,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, max_positi
     ids = docs.where(learn).select("doc_id").join(known.where("toxic = 1"), "doc_id", "left")
     chosen = F.xxhash64("doc_id", F.lit("train"))
     first = (ids.where("toxic = 1").orderBy(chosen).limit(max_positive)
-             .unionAll(ids.where("toxic is null").orderBy(chosen).limit(max_unlabelled)))
+             .unionAll(ids.orderBy(F.xxhash64("doc_id", F.lit("any"))).limit(max_unlabelled).withColumn("toxic", F.lit(None))))
     # The samples' bounds are those of the broadcast.
     sample = docs.select("doc_id", "text").join(F.broadcast(first), "doc_id").select("text", "toxic").persist()
     weights, intercept = train(collect_buckets(sample.where("toxic = 1")), collect_buckets(sample.where("toxic is null")), prior)
