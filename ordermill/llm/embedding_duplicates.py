@@ -1,10 +1,11 @@
 """Near-duplicate embeddings by cosine similarity.
 
-Spherical-cap filters bring similar vectors together. A filter is a direction, and a
-vector belongs to every filter whose direction it is close enough to. Directions are
-structured as random product codes: a rotated vector is split into blocks, each block
-has its own list of random code words, and every combination of one word per block is a
-direction. So a vector finds all its filters among millions from a few short lists.
+Filters bring similar vectors together. A filter is a direction, and every vector
+belongs to the same number of filters: those whose directions are closest to it.
+Directions are structured as random product codes: a rotated vector is split into blocks,
+each block has its own list of random code words, and every combination of one word per
+block is a direction. So a vector finds its filters among millions from a few short lists.
+How many codes are needed is measured on random pairs at the cosine limit.
 Vectors that share a filter are compared by the side of random planes they lie on, which
 gives groups that hold all links; the exact cosines are computed within the groups.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from statistics import NormalDist
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -43,21 +44,57 @@ class ProductCode:
             length = np.maximum(np.linalg.norm(block, axis=0), 1e-12)
             self.words.append(block / length * math.sqrt((high - low) / dimensions))
 
-    def filters(self, vectors: np.ndarray, level: float) -> list[np.ndarray]:
-        """For each unit vector the numbers of all directions whose product with it is ``level`` or more."""
-        turned = vectors @ self.rotation
-        near = [turned[:, a:b] @ w for a, b, w in zip(self.borders, self.borders[1:], self.words)]
-        count, out = self.words[0].shape[1], []
-        for a, b, c in zip(*near):
-            # Only words that can reach the level with the best words of the other blocks are combined.
-            i = np.flatnonzero(a + b.max() + c.max() >= level)
-            j = np.flatnonzero(a.max() + b + c.max() >= level)
-            pair = a[i][:, None] + b[j]
-            p, q = np.nonzero(pair + c.max() >= level)
-            k = np.flatnonzero(a.max() + b.max() + c >= level)
-            r, s = np.nonzero(pair[p, q][:, None] + c[k] >= level)
-            out.append((i[p[r]] * count + j[q[r]]) * count + k[s])
-        return out
+    def filters(self, vectors: np.ndarray, n: int) -> np.ndarray:
+        """For each unit vector the numbers of the ``n`` directions closest to it, or of all if there are fewer."""
+        count = self.words[0].shape[1]
+        ranks = _best_ranks(n)
+        ranks = ranks[(ranks < count).all(axis=1)]
+        n, rows = min(n, count**3), max(1, (1 << 20) // count)
+        out = [np.zeros((0, n), np.int64)]
+        for begin in range(0, len(vectors), rows):
+            turned, total, number = vectors[begin:begin + rows] @ self.rotation, 0.0, 0
+            for a, b, words, rank in zip(self.borders, self.borders[1:], self.words, ranks.T):
+                near = turned[:, a:b] @ words
+                best = np.argpartition(-near, min(n, count) - 1, axis=1)[:, :n]
+                near = np.take_along_axis(near, best, axis=1)
+                order = np.argsort(-near, axis=1, kind="stable")
+                total = total + np.take_along_axis(near, order, axis=1)[:, rank]
+                number = number * count + np.take_along_axis(best, order, axis=1)[:, rank]
+            out.append(np.take_along_axis(number, np.argpartition(-total, n - 1, axis=1)[:, :n], axis=1))
+        return np.concatenate(out)
+
+
+@cache
+def _best_ranks(n: int) -> np.ndarray:
+    """Ranks of three words that can be among the ``n`` best sums: fewer than ``n`` others are at least as good in all three."""
+    return np.array([(i, j, k) for i in range(n) for j in range(n // (i + 1)) for k in range(n // ((i + 1) * (j + 1)))])
+
+
+def plan_codes(dimensions: int, count: int, cosine: float, filters_per_vector: int, seed: int, missed: float = 0.001) -> tuple[int, int]:
+    """Words per block and number of codes with which ``count`` vectors miss at most the share ``missed`` of pairs at ``cosine``.
+
+    Codes are rotated at random, so each brings a pair together with a chance that depends
+    on its cosine alone. Directions grow with the vectors, so that unrelated ones rarely
+    share a filter, but only as far as a code still finds half of the pairs.
+    """
+    rng = np.random.Generator(np.random.PCG64(seed))
+    x, y = rng.standard_normal((2, 1000, dimensions))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y /= np.maximum(np.linalg.norm(y, axis=1, keepdims=True), 1e-12)
+    cosine = max(-1.0, min(1.0, cosine))
+    y = cosine * x + math.sqrt(1 - cosine**2) * y
+    words = max(64, math.ceil((1000 * count) ** (1 / 3)))
+    while words**3 > filters_per_vector:
+        found = 0
+        for k, part in enumerate(np.split(np.arange(len(x)), 4)):
+            code = ProductCode(dimensions, words, seed + k)
+            found += sum(len(np.intersect1d(a, b)) > 0 for a, b in zip(*(code.filters(v[part], filters_per_vector) for v in (x, y))))
+        chance = found / (len(x) + 3)  # no miss in a sample doesn't mean that there are none
+        if chance >= 0.5:
+            return words, math.ceil(math.log(missed) / math.log(1 - chance))
+        words //= 2
+    return 1, 1  # one direction: all vectors are compared
 
 
 def _unit(embeddings: pd.Series) -> np.ndarray:
@@ -76,21 +113,19 @@ def _labels(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
         label = lower
 
 
-def find_filters(vectors: DataFrame, words: dict[int, int], filters_per_vector: float, codes: int, seed: int) -> DataFrame:
-    """(id, filter) for all filters of all ``vectors`` (id, embedding)."""
+def find_filters(vectors: DataFrame, plans: dict[int, tuple[int, int]], filters_per_vector: int, seed: int) -> DataFrame:
+    """(id, size, filter) for all filters of all ``vectors`` (id, embedding); ``plans`` has words and codes by length of vectors."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[tuple[int, int], ProductCode] = {}
         for batch in batches:
             for size, group in batch.groupby(batch["embedding"].map(len)):
-                # The product of a unit vector and a random direction is about normal, with deviation 1 / sqrt(size).
-                level = NormalDist().inv_cdf(1 - filters_per_vector / words[size] ** 3) / math.sqrt(size)
+                words, codes = plans[size]
                 for k in range(codes):
                     if (size, k) not in known:
-                        known[size, k] = ProductCode(size, words[size], seed + k)
-                    found = known[size, k].filters(_unit(group["embedding"]), level)
-                    numbers = np.concatenate(found) * codes + k
-                    yield pd.DataFrame({"id": np.repeat(group["id"].to_numpy(), [len(f) for f in found]), "size": size, "filter": numbers})
+                        known[size, k] = ProductCode(size, words, seed + k)
+                    found = known[size, k].filters(_unit(group["embedding"]), filters_per_vector)
+                    yield pd.DataFrame({"id": np.repeat(group["id"].to_numpy(), found.shape[1]), "size": size, "filter": found.ravel() * codes + k})
 
     return vectors.select("id", "embedding").mapInPandas(find, "id long, size int, filter long")
 
@@ -139,26 +174,25 @@ def compare_members(members: DataFrame, values: DataFrame, compare, compare_pair
             .groupBy("part").applyInPandas(run, "a long, b long, links long"))
 
 
-def embedding_duplicates(vectors: DataFrame, cosine: float = 0.9, filters_per_vector: float = 200.0, codes: int = 6,
-                         seed: int = 5) -> DataFrame:
+def embedding_duplicates(vectors: DataFrame, cosine: float = 0.9, filters_per_vector: int = 64, seed: int = 5) -> DataFrame:
     """One row per row of ``vectors`` (vec_id, embedding; other columns are ignored):
     n_links (other vectors with a cosine of ``cosine`` or more), component_id (the
     smallest vec_id that links lead to) and kept (it is that vector).
 
     Vectors that are null, empty, zero or hold null or non-finite components link with
-    nothing; so do vectors of different lengths. No pair below ``cosine`` links. Each code
-    brings together about two thirds of the pairs at 0.9, and more of closer ones, so six
-    miss about one in a thousand.
+    nothing; so do vectors of different lengths. No pair below ``cosine`` links. Of
+    the pairs at ``cosine`` about one in a thousand is missed, of closer ones fewer,
+    however many vectors there are.
     """
     x = F.col("embedding")
     sound = F.coalesce(F.exists(x, lambda v: v != 0) & ~F.exists(
         x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))), F.lit(False))
     rows = vectors.select("vec_id", x.cast("array<double>").alias("embedding")).withColumn("embedding", F.when(sound, x))
     distinct = cut_lineage(rows.where(x.isNotNull()).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")))
-    # One row per length of vectors. Directions grow with the vectors, so that unrelated ones rarely share a filter.
+    # One row per length of vectors.
     sizes = distinct.groupBy(F.size("embedding").alias("size")).count().collect()
-    words = {r["size"]: max(64, math.ceil((1000 * r["count"]) ** (1 / 3))) for r in sizes}
-    postings = cut_lineage(find_filters(distinct, words, filters_per_vector, codes, seed))
+    plans = {r["size"]: plan_codes(r["size"], r["count"], cosine, filters_per_vector, seed) for r in sizes}
+    postings = cut_lineage(find_filters(distinct, plans, filters_per_vector, seed))
     lists = postings.groupBy("size", "filter").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = postings.join(lists, ["size", "filter"]).select(F.xxhash64("size", "filter").alias("key"), "id", "members")
 
