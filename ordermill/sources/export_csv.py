@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 from ..functions.text import null_tokens
 from ..operators.columns import normalize_name_expr
 
-# Widest header a file may have; a record with more fields than this fails the read.
-MAX_COLUMNS = 64
+# Cells of a stream, whose schema is declared before its files are there; a wider record fails the read.
+STREAM_COLUMNS = 64
 
 CSV_OPTIONS = {
     "header": "false",
@@ -34,6 +34,9 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # The text of every record whose fields aren't as many as the cells.
+    "columnNameOfCorruptRecord": "_raw",
+    "columnPruning": "false",
 }
 
 # Below this many files the per-file header table is broadcast to the data rows.
@@ -48,33 +51,39 @@ def land_export_bodies(export_files: DataFrame, folder: str) -> str:
     return folder
 
 
-def cell_schema(max_columns: int = MAX_COLUMNS, key: str | None = "export_id") -> T.StructType:
-    fields = [T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns + 1)]
+def cell_schema(columns: int = STREAM_COLUMNS, key: str | None = "export_id") -> T.StructType:
+    fields = [T.StructField(name, T.StringType()) for name in (*(f"_c{i}" for i in range(columns)), "_raw")]
     if key:
         fields.append(T.StructField(key, T.LongType()))
     return T.StructType(fields)
 
 
-def cells_of(df: DataFrame, max_columns: int = MAX_COLUMNS):
-    return F.array(*[F.col(f"_c{i}") for i in range(max_columns)])
+def field_count(columns: int):
+    """Fields of a record read into ``columns`` cells: commas outside quoted fields, and one."""
+    unquoted = F.regexp_replace("_raw", r'(^\uFEFF?|,)"(?:[^"]++|"")*+"', "$1")
+    return F.coalesce(F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1, F.lit(columns))
 
 
-def read_cells(spark: SparkSession, folder: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """Positional cells of every record of the landed files: export_id, _rid, cells.
+def widest_record(spark: SparkSession, path: str) -> int:
+    """The most fields that a record of the files has."""
+    narrow = spark.read.schema(cell_schema(1, key=None)).options(**CSV_OPTIONS).csv(path)
+    # Spark reads a record's text only beside one of its cells.
+    n = F.greatest(field_count(1), F.when(F.col("_c0").isNotNull(), 1))
+    return narrow.agg(F.max(n)).first()[0] or 1
 
-    A record wider than ``max_columns`` fills the spare column and fails the job.
-    """
-    raw = spark.read.schema(cell_schema(max_columns)).options(**CSV_OPTIONS).csv(folder)
-    return with_cells(raw, max_columns)
 
+def read_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of every record of the landed files, as many as it has fields: export_id, _rid, cells."""
+    columns = widest_record(spark, folder)
+    return with_cells(spark.read.schema(cell_schema(columns)).options(**CSV_OPTIONS).csv(folder))
 
-def with_cells(raw: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    spare = F.col(f"_c{max_columns}")
-    checked = F.when(spare.isNull(), cells_of(raw, max_columns)).otherwise(
-        F.raise_error(F.concat(F.lit(f"a CSV record has more than {max_columns} fields in "),
-                               F.col("export_id").cast("string"))))
-    return raw.select("export_id", F.monotonically_increasing_id().alias("_rid"), checked.alias("cells"))
 
+def with_cells(raw: DataFrame) -> DataFrame:
+    columns = sum(name.startswith("_c") for name in raw.columns)
+    n = field_count(columns)
+    cells = F.when(n <= columns, F.slice(F.array(*[F.col(f"_c{i}") for i in range(columns)]), F.lit(1), n)).otherwise(
+        F.raise_error(F.concat(F.lit(f"a CSV record has more than {columns} fields in "), F.col("export_id").cast("string"))))
+    return raw.select("export_id", F.monotonically_increasing_id().alias("_rid"), cells.alias("cells"))
 
 
 def header_table(cells: DataFrame) -> DataFrame:
@@ -82,12 +91,8 @@ def header_table(cells: DataFrame) -> DataFrame:
 
     The table is stored once (one small row per file), so the files are parsed
     once for their headers and once for their data, however often it is used."""
-    heads = cells.groupBy("export_id").agg(
-        F.min("_rid").alias("_hrid"), F.min_by("cells", "_rid").alias("header"))
-    # Trailing header positions that are null are padding, not columns.
-    width = F.aggregate(F.sequence(F.lit(1), F.size("header")), F.lit(0),
-                        lambda acc, i: F.when(F.element_at("header", i).isNotNull(), i).otherwise(acc))
-    return heads.withColumn("header", F.slice("header", 1, width)).checkpoint()
+    return cells.groupBy("export_id").agg(
+        F.min("_rid").alias("_hrid"), F.min_by("cells", "_rid").alias("header")).checkpoint()
 
 
 def named_header(header):
@@ -97,16 +102,22 @@ def named_header(header):
 
 
 def data_records(cells: DataFrame, heads: DataFrame, n_files: int | None = None) -> DataFrame:
-    """Data records joined to their file's header: export_id, line_no, header, cells."""
+    """Data records joined to their file's header: export_id, line_no, header, cells.
+
+    Short records are padded with nulls; one with more fields than its header is an error."""
+    line_no, width = F.col("_rid") - F.col("_hrid"), F.size("header")
+    padded = F.when(F.size("cells") <= width, F.transform("header", lambda _, i: F.get("cells", i))).otherwise(
+        F.raise_error(F.concat(F.lit("a CSV record has more fields than its header: line "), line_no.cast("string"),
+                               F.lit(" of "), F.col("export_id").cast("string"))))
     small = F.broadcast(heads) if n_files is not None and n_files <= BROADCAST_FILES else heads
     return (cells.join(small, "export_id")
             .where(F.col("_rid") > F.col("_hrid"))
-            .select("export_id", (F.col("_rid") - F.col("_hrid")).alias("line_no"), "header", "cells"))
+            .select("export_id", line_no.alias("line_no"), "header", padded.alias("cells")))
 
 
 def long_form(records: DataFrame) -> DataFrame:
     """One row per record and header position: export_id, line_no, column_name, value."""
-    pairs = F.arrays_zip(F.col("header").alias("name"), F.slice("cells", 1, F.size("header")).alias("value"))
+    pairs = F.arrays_zip(F.col("header").alias("name"), F.col("cells").alias("value"))
     return (records.select("export_id", "line_no", F.inline(pairs))
             .select("export_id", "line_no", F.col("name").alias("column_name"),
                     null_tokens(F.col("value")).alias("value")))
@@ -146,17 +157,16 @@ def column_union(heads: DataFrame) -> list[str]:
     return [r.normalized_name for r in firsts]
 
 
-def read_headed_csv(spark: SparkSession, path: str, null_missing: bool = True,
-                    max_columns: int = MAX_COLUMNS) -> DataFrame:
+def read_headed_csv(spark: SparkSession, path: str, null_missing: bool = True) -> DataFrame:
     """Every headed CSV file under ``path`` (a file, folder or glob) as text rows
     with one column per normalised header name, plus ``source_file``.
 
     Files combine by name: a column absent from a file is null there. With
     ``null_missing`` the missing-value tokens become null.
     """
-    raw = (spark.read.schema(cell_schema(max_columns, key=None)).options(**CSV_OPTIONS).csv(path)
+    raw = (spark.read.schema(cell_schema(widest_record(spark, path), key=None)).options(**CSV_OPTIONS).csv(path)
            .withColumn("export_id", F.col("_metadata.file_path")))
-    cells = with_cells(raw, max_columns)
+    cells = with_cells(raw)
     heads = header_table(cells)
     names = column_union(heads)
     return (named_columns(data_records(cells, heads), names, null_missing)

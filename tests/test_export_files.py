@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.text import MISSING_TOKENS, WHITESPACE
 from ordermill.plans import batches, layers, quality
+from ordermill.sources import export_csv
 from ordermill.sources.tables import TableStore
 from ordermill.session import scratch_folder
 
@@ -42,6 +43,22 @@ def test_csv_scan_matches_python_csv(spark, tables):
     assert got == want
 
 
+def test_wide_files_keep_all_fields_and_overlong_records_fail(spark, tables_dir):
+    # Made-up files: 70 columns with an empty 65th field and commas in quotes, and a record longer than its header.
+    wide = ",".join(f"h{i}" for i in range(70)) + "\n" + ",".join("" if i == 64 else f'"v,""{i}"' for i in range(70)) + "\n"
+    for name, body in (("wide", wide), ("long", "a,b\n1,2\n1,2,\n")):
+        folder = export_csv.land_export_bodies(spark.createDataFrame([(1, body), (2, "a,b\n1\n")], "export_id long, body string"),
+                                               os.path.join(tables_dir, name))
+        cells = export_csv.read_cells(spark, folder)
+        records = export_csv.data_records(cells, export_csv.header_table(cells))
+        if name == "wide":
+            got = {(r.export_id, r.column_name): r.value for r in export_csv.long_form(records).collect()}
+            assert got == {(1, f"h{i}"): None if i == 64 else f'v,"{i}' for i in range(70)} | {(2, "a"): "1", (2, "b"): None}
+        else:
+            with pytest.raises(Exception, match="more fields than its header: line 2 of 1"):
+                export_csv.long_form(records).collect()
+
+
 def test_header_reports_match_python(spark, tables):
     expected = list(batches.ORDER_COLUMNS)
     drift, heads = {}, set()
