@@ -19,6 +19,7 @@ from .quality import judge_quality
 from .secrets import listed, scan_secrets
 from .toxicity import score_toxicity
 from .url_filter import judge_urls
+from .whitening import whiten
 
 # Hosts and paths of a crawl that are always taken or never.
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
@@ -85,3 +86,12 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(listed(F.filter("secrets", lambda s: s.kind != "random")), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding along the four leading components of all of them, one row per component."""
+    rows = whiten(table(spark, tables_dir, "embeddings"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained"))
+    return (rows.select("vec_id", "n", F.expr("try_cast(deviation AS long)").alias("deviation"), "identity_error", parts.alias("at", "of"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("of.whitened").alias("whitened"),
+                    F.col("of.explained").alias("explained"), "identity_error"))
