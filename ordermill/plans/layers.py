@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,8 @@ from ..operators.metrics import (VALID_STATUSES, aggregate, drop_null_keys, net_
 from ..operators.typing import apply_types, infer_types, type_columns
 from ..session import scratch_folder
 from ..sources import export_csv
-from ..sources.tables import TableStore, read_input
+from ..sources.tables import CatalogTables, TableStore, read_input
+from .batches import ORDER_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +35,8 @@ BRONZE_TABLE = "bronze_sales_raw"
 SILVER_TABLE = "silver_sales_clean"
 GOLD_TABLE = "gold_daily_sales"
 LAYERS = ("bronze", "silver", "gold")
+# The database of the tables that the layer jobs replace.
+DATABASE = "sales"
 
 GOLD_COLUMNS = ("orderdate", "category", "gross_revenue", "net_amount", "total_orders", "average_ticket")
 
@@ -105,21 +109,27 @@ def silver_rows(spark: SparkSession, tables_dir: str, at=None, formats=None) ->
 
 # --- jobs ----------------------------------------------------------------------------
 
-def silver_clean(spark: SparkSession, tables_dir: str, at=None) -> DataFrame:
-    """Silver layer of order_rows, stored (replacing any earlier one) and read back."""
-    store = TableStore(spark, scratch_folder(spark, "silver"))
-    store.replace(silver_rows(spark, tables_dir, at=at), SILVER_TABLE)
-    return store.read(SILVER_TABLE)
+def report(table: DataFrame, name: str) -> None:
+    """Log the row count and columns of a stored table."""
+    shape = table_shape(table, name).first()
+    log.info("%s: %s rows, %s columns %s", name, shape.row_count, shape.column_count, shape.column_names)
 
 
-def gold_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold KPIs per order date and category from the silver rows of order_rows."""
-    gold = daily_sales(silver_rows(spark, tables_dir))
-    store = TableStore(spark, scratch_folder(spark, "gold"))
-    store.replace(gold, GOLD_TABLE)
-    out = store.read(GOLD_TABLE)
-    log.info("gold table %s written", store.path(GOLD_TABLE))
-    return out
+def silver_clean(spark: SparkSession, tables_dir: str, at=None, database: str = DATABASE) -> DataFrame:
+    """Silver layer of order_rows, replacing the silver table of ``database`` and read back by name."""
+    tables = CatalogTables(spark, database)
+    tables.replace(clean(bronze_rows(spark, tables_dir), at=at), SILVER_TABLE)
+    return tables.read(SILVER_TABLE)
+
+
+def gold_daily_sales(spark: SparkSession, tables_dir: str, database: str = DATABASE) -> DataFrame:
+    """Gold KPIs per order date and category of order_rows, replacing the gold table of ``database``;
+    logs their number."""
+    tables = CatalogTables(spark, database)
+    tables.replace(daily_sales(silver_rows(spark, tables_dir)), GOLD_TABLE)
+    gold = tables.read(GOLD_TABLE)
+    report(gold, GOLD_TABLE)
+    return gold
 
 
 def gold_without_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,45 +142,50 @@ def gold_without_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_sales(clean(bronze))
 
 
-def ingest_export_files(spark: SparkSession, export_files: DataFrame, store: TableStore,
-                        schema: dict[str, str] | None = None) -> str:
-    """Bronze from raw export CSV files: land the bodies, read them as CSV, match
-    every file's columns by normalised header name, null the missing tokens, type
-    each column, replace the bronze table."""
-    landing = store.path("landing_export_files")
-    export_csv.land_export_bodies(export_files, landing)
-    cells = export_csv.read_cells(spark, landing)
+def typed_export_files(spark: SparkSession, export_files: DataFrame, columns=None,
+                       schema: dict[str, str] | None = None) -> DataFrame:
+    """Bronze rows of raw export CSV files: land the bodies, read them as CSV, match every
+    file's columns by normalised header name, null the missing tokens and type each column.
+    ``columns`` fixes which ones there are; by default, all that any file has."""
+    store = TableStore(spark, scratch_folder(spark, "export_files"))
+    cells = export_csv.read_cells(spark, export_csv.land_export_bodies(export_files, store.path("landed")))
     heads = export_csv.header_table(cells)
-    names = [n for n in export_csv.column_union(heads) if n != "export_id"]
+    names = list(columns) if columns else [n for n in export_csv.column_union(heads) if n != "export_id"]
     records = export_csv.data_records(cells, heads, n_files=export_files.count())
-    text = export_csv.named_columns(records, names).select(*[quote(n) for n in names], "export_id")
-    store.replace(text, "bronze_text")
-    text = store.read("bronze_text")
-    types = schema if schema is not None else infer_types(text, names)
-    store.replace(apply_types(text, types), BRONZE_TABLE)
-    return BRONZE_TABLE
+    # Typing reads the text twice; the files are parsed for it once.
+    store.replace(export_csv.named_columns(records, names).select(*[quote(n) for n in names], "export_id"), "text")
+    text = store.read("text")
+    return apply_types(text, schema if schema is not None else infer_types(text, names))
 
 
-def ingest_csv_path(spark: SparkSession, path: str, store: TableStore, schema: dict[str, str] | None = None) -> str:
-    """Bronze from headed CSV files at any path (file, folder or glob): files combine
-    by normalised header name, missing tokens are nulled, each column is typed by
-    inference (or ``schema``), and the bronze table is replaced."""
-    text = export_csv.read_headed_csv(spark, path)
-    store.replace(text, "bronze_text")
-    text = store.read("bronze_text")
+def typed_csv_path(spark: SparkSession, path: str, schema: dict[str, str] | None = None) -> DataFrame:
+    """Bronze rows of headed CSV files at any path (file, folder or glob), with their ``source_file``."""
+    store = TableStore(spark, scratch_folder(spark, "csv_path"))
+    store.replace(export_csv.read_headed_csv(spark, path), "text")
+    text = store.read("text")
     names = [c for c in text.columns if c != "source_file"]
-    types = schema if schema is not None else infer_types(text, names)
-    store.replace(apply_types(text, types), BRONZE_TABLE)
+    return apply_types(text, schema if schema is not None else infer_types(text, names))
+
+
+def ingest_export_files(spark: SparkSession, export_files: DataFrame, store: TableStore | CatalogTables,
+                        schema: dict[str, str] | None = None) -> str:
+    """Replace the bronze table of ``store`` with the rows of raw export CSV files."""
+    store.replace(typed_export_files(spark, export_files, schema=schema), BRONZE_TABLE)
+    return BRONZE_TABLE
+
+
+def ingest_csv_path(spark: SparkSession, path: str, store: TableStore | CatalogTables, schema: dict[str, str] | None = None) -> str:
+    """Replace the bronze table of ``store`` with the rows of headed CSV files at ``path``."""
+    store.replace(typed_csv_path(spark, path, schema), BRONZE_TABLE)
     return BRONZE_TABLE
 
 
-def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze table from every raw export file; logs its shape."""
-    store = TableStore(spark, scratch_folder(spark, "bronze"))
-    ingest_export_files(spark, read_input(spark, tables_dir, "export_files"), store)
-    bronze = store.read(BRONZE_TABLE)
-    shape = table_shape(bronze, BRONZE_TABLE).first()
-    log.info("bronze: %s rows, %s columns %s", shape.row_count, shape.column_count, shape.column_names)
+def bronze_ingest(spark: SparkSession, tables_dir: str, database: str = DATABASE) -> DataFrame:
+    """Bronze rows of every raw export file, replacing the bronze table of ``database``; logs its shape."""
+    tables = CatalogTables(spark, database)
+    ingest_export_files(spark, read_input(spark, tables_dir, "export_files"), tables)
+    bronze = tables.read(BRONZE_TABLE)
+    report(bronze, BRONZE_TABLE)
     return bronze
 
 
@@ -179,19 +194,20 @@ class MedallionRun:
 
     Each stage reads the stored table of the stage before and replaces its own
     table (rows and schema), so a run can restart from the layer that failed and
-    a second run with the same audit time gives identical tables.
+    a second run with the same audit time gives identical tables. Bronze holds the
+    typed rows of ``source``, called when its turn comes; by default, order_rows.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, store: TableStore, at=None,
-                 quarantine: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str | None, store: TableStore | CatalogTables, at=None,
+                 quarantine: DataFrame | None = None, source: Callable[[], DataFrame] | None = None):
         self.spark = spark
-        self.tables_dir = tables_dir
+        self.source = source or (lambda: bronze_rows(spark, tables_dir))
         self.store = store
         self.at = at if at is not None else datetime.now().replace(microsecond=0)
         self.quarantine = quarantine
 
     def bronze(self) -> str:
-        rows = bronze_rows(self.spark, self.tables_dir)
+        rows = self.source()
         if self.quarantine is not None:
             # Batches that failed validation stay out of every layer.
             rows = rows.join(self.quarantine.select("export_id").distinct(), "export_id", "left_anti")
@@ -242,6 +258,31 @@ def medallion_refresh(spark: SparkSession, tables_dir: str, at=None, start_from:
     return shapes.select("layer", "table_name", "row_count")
 
 
+def refresh_from_csv(spark: SparkSession, source: Callable[[], DataFrame], database: str, at=None,
+                     start_from: str = "bronze") -> DataFrame:
+    """Full refresh of the bronze, silver and gold tables of ``database`` from CSV files; returns stored gold.
+
+    ``source`` gives the typed rows of the files (``typed_export_files`` or ``typed_csv_path``). Every
+    layer is read back by name, so after a failure ``start_from`` goes on with the layer that failed.
+    """
+    run = MedallionRun(spark, None, CatalogTables(spark, database), at, source=source)
+    run.run(start_from)
+    for layer in LAYERS[LAYERS.index(start_from):]:
+        report(run.store.read(run.table_of(layer)), run.table_of(layer))
+    return run.store.read(GOLD_TABLE)
+
+
+def csv_full_refresh(spark: SparkSession, tables_dir: str, database: str = "sales_files", at=None,
+                     start_from: str = "bronze") -> DataFrame:
+    """Gold of all raw export files, after replacing all three layer tables of ``database``.
+
+    Names are matched as normalised: an ``Order Date`` header gives order_date, which isn't an order
+    column, so the lines of that file have no order date and reach no gold row.
+    """
+    files = lambda: typed_export_files(spark, read_input(spark, tables_dir, "export_files"), ORDER_COLUMNS)
+    return refresh_from_csv(spark, files, database, at, start_from)
+
+
 def run_metrics_log(spark: SparkSession, tables_dir: str, at=None, store_root: str | None = None) -> DataFrame:
     """Append, per layer of one refresh, its row count, column count and names to
     a run history keyed by the run's audit time; returns the whole history."""

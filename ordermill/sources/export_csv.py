@@ -44,10 +44,10 @@ BROADCAST_FILES = 200_000
 
 
 def land_export_bodies(export_files: DataFrame, folder: str) -> str:
-    """Write each body as one file under ``<folder>/export_id=<id>/``; later
-    deliveries add their own export folders beside the earlier ones."""
-    (export_files.select("export_id", "body")
-     .write.mode("append").partitionBy("export_id").text(folder))
+    """Write each body as one file under ``<folder>/export_id=<id>/``. Landing an export
+    again replaces its file, and those of other exports stay."""
+    (export_files.select("export_id", "body").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("export_id").text(folder))
     return folder
 
 
@@ -81,7 +81,8 @@ def read_cells(spark: SparkSession, folder: str) -> DataFrame:
 def with_cells(raw: DataFrame) -> DataFrame:
     columns = sum(name.startswith("_c") for name in raw.columns)
     n = field_count(columns)
-    cells = F.when(n <= columns, F.slice(F.array(*[F.col(f"_c{i}") for i in range(columns)]), F.lit(1), n)).otherwise(
+    # The reader gives null for an empty field.
+    cells = F.when(n <= columns, F.slice(F.array(*[F.coalesce(f"_c{i}", F.lit("")) for i in range(columns)]), F.lit(1), n)).otherwise(
         F.raise_error(F.concat(F.lit(f"a CSV record has more than {columns} fields in "), F.col("export_id").cast("string"))))
     return raw.select("export_id", F.monotonically_increasing_id().alias("_rid"), cells.alias("cells"))
 
@@ -96,9 +97,8 @@ def header_table(cells: DataFrame) -> DataFrame:
 
 
 def named_header(header):
-    """Normalised names of a raw header; a blank name becomes _c<position-1>."""
-    return F.transform(header, lambda x, i: F.coalesce(
-        normalize_name_expr(x), F.concat(F.lit("_c"), i.cast("string"))))
+    """Column names of a raw header: normalised, and _c<position-1> for an empty one."""
+    return F.transform(header, lambda x, i: F.when(x != "", normalize_name_expr(x)).otherwise(F.concat(F.lit("_c"), i.cast("string"))))
 
 
 def data_records(cells: DataFrame, heads: DataFrame, n_files: int | None = None) -> DataFrame:
@@ -136,16 +136,15 @@ def named_columns(records: DataFrame, names, null_missing: bool = True) -> DataF
 
 def header_names(heads: DataFrame) -> DataFrame:
     """One row per file and header position: export_id, position, raw_name, normalized_name."""
-    return heads.select("export_id", F.posexplode(F.arrays_zip(
-        F.col("header").alias("raw"), named_header(F.col("header")).alias("norm")))).select(
-        "export_id", (F.col("pos") + 1).alias("position"),
-        F.col("col.raw").alias("raw_name"), F.col("col.norm").alias("normalized_name"))
+    return heads.select("export_id", F.posexplode("header")).select(
+        "export_id", (F.col("pos") + 1).alias("position"), F.col("col").alias("raw_name"),
+        normalize_name_expr(F.col("col")).alias("normalized_name"))
 
 
 def column_union(heads: DataFrame) -> list[str]:
     """Union of normalised header names, in order of first appearance (by export_id,
     then position). Raises when names collide within one file."""
-    names = header_names(heads)
+    names = heads.select("export_id", F.posexplode(named_header(F.col("header"))).alias("position", "normalized_name"))
     clashes = (names.groupBy("export_id", "normalized_name").count().where("count > 1")
                .orderBy("export_id", "normalized_name").limit(20).collect())
     if clashes:

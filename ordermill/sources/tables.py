@@ -1,10 +1,12 @@
-"""Input tables and stored layers."""
+"""Input tables and stored layers, by folder or by catalog name."""
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.columns import quote
+
 # The tables an order export feed delivers.
 ORDER_TABLES = ("order_rows", "export_batches", "export_files", "status_updates", "sku_catalog")
 
@@ -66,3 +68,38 @@ class TableStore:
             return True
         except AnalysisException:
             return False
+
+
+class CatalogTables:
+    """Lasting tables of one database, replaced and read by name.
+
+    Each table's files lie in the database's folder under its own name. A session whose
+    catalog doesn't know a table that an earlier session stored there (a catalog kept in
+    memory forgets it) registers it again on first use.
+    """
+
+    def __init__(self, spark: SparkSession, database: str = "default"):
+        self.spark = spark
+        self.database = database
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
+        self.root = spark.catalog.getDatabase(quote(database)).locationUri.rstrip("/")
+
+    def name(self, table: str) -> str:
+        return f"{quote(self.database)}.{quote(table)}"
+
+    def replace(self, df: DataFrame, table: str) -> str:
+        """Create the table or replace its rows and schema; returns its full name."""
+        df.write.mode("overwrite").option("path", f"{self.root}/{table}").saveAsTable(self.name(table))
+        return self.name(table)
+
+    def exists(self, table: str) -> bool:
+        if not self.spark.catalog.tableExists(self.name(table)):
+            try:
+                self.spark.catalog.createTable(self.name(table), f"{self.root}/{table}", "parquet")
+            except AnalysisException:
+                return False
+        return True
+
+    def read(self, table: str) -> DataFrame:
+        self.exists(table)
+        return self.spark.table(self.name(table))
