@@ -36,6 +36,8 @@ STANDALONE_SQL = (
     "order_status_upsert",
     "status_transition_counts",
     "heavy_hitter_skus",
+    "order_status_history",
+    "order_status_daily",
 )
 
 REPORTS_WITH_SQL = (
@@ -67,4 +69,6 @@ REPORTS_WITH_SQL = (
     "medallion_refresh",
     "sku_bundle_components",
     "gold_without_status",
+    "order_summary",
+    "product_abc_xyz",
 )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -201,17 +201,23 @@ def discontinued_sku_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 QUARANTINE_REASONS = ("bad_date", "no_category", "no_quantity", "negative_quantity", "no_orderid")
 
 
-def quarantine_split(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split date-parsed typed rows into (clean rows, quarantine with reasons)."""
-    parsed = parse_date_columns(typed.withColumn("_od_text", F.col("orderdate")))
+def line_reasons(orderdate: Column | None = None) -> Column:
+    """The basic rules that a typed order line fails; its order date is parsed here unless it is given."""
+    orderdate = parse_timestamp("orderdate") if orderdate is None else orderdate
     checks = [
-        F.when(F.col("orderdate").isNull(), F.lit("bad_date")),
+        F.when(orderdate.isNull(), F.lit("bad_date")),
         F.when(F.col("category").isNull() | (strip("category") == ""), F.lit("no_category")),
         F.when(F.col("quantity").isNull(), F.lit("no_quantity")),
         F.when(F.col("quantity") < 0, F.lit("negative_quantity")),
         F.when(F.col("orderid").isNull(), F.lit("no_orderid")),
     ]
-    tagged = parsed.withColumn("reasons", F.filter(F.array(*checks), lambda x: x.isNotNull()))
+    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+
+
+def quarantine_split(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split date-parsed typed rows into (clean rows, quarantine with reasons)."""
+    parsed = parse_date_columns(typed.withColumn("_od_text", F.col("orderdate")))
+    tagged = parsed.withColumn("reasons", line_reasons(F.col("orderdate")))
     bad = tagged.where(F.size("reasons") > 0).select(
         "export_id", "orderid", F.col("_od_text").alias("orderdate_text"), "sku", "reasons")
     good = tagged.where(F.size("reasons") == 0).drop("reasons", "_od_text")

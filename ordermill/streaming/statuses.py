@@ -61,7 +61,8 @@ def stream_overdue_shipments(spark: SparkSession, folder: str, schema: T.StructT
 
 def open_alerts(shipments: DataFrame, overdue_days: int = 14) -> DataFrame:
     """Orders whose newest row among ``shipments`` was shipped more than ``overdue_days`` before the newest change of all."""
-    clock = ntz_literal(str(shipments.agg(F.max("changed_at")).first()[0]))
+    newest = shipments.agg(F.max("changed_at")).first()[0]
+    clock = F.lit(None).cast("timestamp_ntz") if newest is None else ntz_literal(newest)
     current = shipments.groupBy("orderid").agg(F.max_by("shipped_at", F.struct("changed_at", "update_id")).alias("shipped_at"))
     waiting = micros_between("shipped_at", clock)
     day = 86_400_000_000

@@ -8,7 +8,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.plans import approx, baskets, batches, layers, quality, duckdb_sql, sales, statuses, timeseries
+from ordermill.plans import (approx, assortment, baskets, batches, duckdb_sql, history, layers, orders, quality, sales, statuses,
+                             timeseries)
 
 REPORTS = {
     "gold_daily_sales": layers.gold_daily_sales,
@@ -67,6 +68,10 @@ REPORTS = {
     "medallion_refresh": layers.medallion_refresh,
     "sku_bundle_components": baskets.sku_bundle_components,
     "gold_without_status": layers.gold_without_status,
+    "order_summary": orders.order_summary,
+    "product_abc_xyz": assortment.product_abc_xyz,
+    "order_status_history": history.order_status_history,
+    "order_status_daily": history.order_status_daily,
 }
 
 
