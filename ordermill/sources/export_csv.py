@@ -22,9 +22,6 @@ from pyspark.sql import types as T
 from ..functions.text import null_tokens
 from ..operators.columns import normalize_name_expr
 
-# Cells of a stream, whose schema is declared before its files are there; a wider record fails the read.
-STREAM_COLUMNS = 64
-
 CSV_OPTIONS = {
     "header": "false",
     "multiLine": "true",
@@ -51,7 +48,7 @@ def land_export_bodies(export_files: DataFrame, folder: str) -> str:
     return folder
 
 
-def cell_schema(columns: int = STREAM_COLUMNS, key: str | None = "export_id") -> T.StructType:
+def cell_schema(columns: int, key: str | None = "export_id") -> T.StructType:
     fields = [T.StructField(name, T.StringType()) for name in (*(f"_c{i}" for i in range(columns)), "_raw")]
     if key:
         fields.append(T.StructField(key, T.LongType()))
@@ -64,7 +61,7 @@ def field_count(columns: int):
     return F.coalesce(F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1, F.lit(columns))
 
 
-def widest_record(spark: SparkSession, path: str) -> int:
+def widest_record(spark: SparkSession, path: str | list[str]) -> int:
     """The most fields that a record of the files has."""
     narrow = spark.read.schema(cell_schema(1, key=None)).options(**CSV_OPTIONS).csv(path)
     # Spark reads a record's text only beside one of its cells.
@@ -72,10 +69,13 @@ def widest_record(spark: SparkSession, path: str) -> int:
     return narrow.agg(F.max(n)).first()[0] or 1
 
 
-def read_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Cells of every record of the landed files, as many as it has fields: export_id, _rid, cells."""
-    columns = widest_record(spark, folder)
-    return with_cells(spark.read.schema(cell_schema(columns)).options(**CSV_OPTIONS).csv(folder))
+def read_cells(spark: SparkSession, files: str | list[str], folder: str | None = None) -> DataFrame:
+    """Cells of every record of the landed files, as many as it has fields: export_id, _rid, cells.
+
+    ``files`` are the folder they were landed in, or some of its files with that ``folder`` beside them."""
+    columns = widest_record(spark, files)
+    reader = spark.read.schema(cell_schema(columns)).options(**CSV_OPTIONS)
+    return with_cells((reader.option("basePath", folder) if folder else reader).csv(files))
 
 
 def with_cells(raw: DataFrame) -> DataFrame:

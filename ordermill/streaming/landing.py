@@ -13,28 +13,35 @@ from .common import epoch_log_writer, run_until_done
 log = logging.getLogger(__name__)
 
 
-def landed_lines(batch: DataFrame, columns=ORDER_COLUMNS) -> DataFrame:
-    """Text order lines of the files in one micro-batch, matched to each file's
+# What a stream of whole files tells of each; the text is never read through it.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+def landed_lines(cells: DataFrame, columns=ORDER_COLUMNS) -> DataFrame:
+    """Text order lines of export files read as cells, matched to each file's
     header by normalised name; values are kept as written."""
-    cells = export_csv.with_cells(batch)
-    heads = export_csv.header_table(cells)
-    records = export_csv.data_records(cells, heads)
+    records = export_csv.data_records(cells, export_csv.header_table(cells))
     return export_csv.named_columns(records, columns, null_missing=False).select(*columns, "export_id")
 
 
 def land_export_stream(spark: SparkSession, watch_dir: str, sink_dir: str, checkpoint_dir: str,
                        files_per_batch: int = 8, timeout_s: float | None = None) -> DataFrame:
-    """Read the CSV files under ``watch_dir/export_id=<id>/`` as a stream with a
-    declared all-text cell schema and append their lines to the bronze log.
+    """Append the lines of the CSV files that appear under ``watch_dir/export_id=<id>/`` to the bronze log.
 
-    The checkpoint records which files were read, so a restart reads only new
-    files; each micro-batch's lines are written under their batch id, so a replay
-    overwrites rather than doubles them. Returns the landed lines.
+    The stream only tells which files are new; each micro-batch reads its files with as many text columns
+    as their records have. The checkpoint records which files were read, so a restart reads only
+    new ones; each micro-batch's lines are written under their batch id, so a replay overwrites
+    rather than doubles them. Returns the landed lines.
     """
-    stream = (spark.readStream.schema(export_csv.cell_schema()).options(**export_csv.CSV_OPTIONS)
-              .option("maxFilesPerTrigger", files_per_batch).csv(watch_dir))
-    writer = epoch_log_writer(sink_dir)
-    q = (stream.writeStream.foreachBatch(lambda df, epoch: writer(landed_lines(df), epoch))
+    def land(batch: DataFrame, epoch_id: int) -> None:
+        # At most ``files_per_batch`` paths.
+        paths = [r.path for r in batch.select("path").collect()]
+        write(landed_lines(export_csv.read_cells(spark, paths, watch_dir)), epoch_id)
+
+    write = epoch_log_writer(sink_dir)
+    files = (spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("recursiveFileLookup", "true")
+             .option("maxFilesPerTrigger", files_per_batch).load(watch_dir))
+    q = (files.writeStream.foreachBatch(land)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     run_until_done(q, timeout_s)
     return spark.read.parquet(sink_dir).select(*ORDER_COLUMNS, "export_id")

@@ -95,43 +95,48 @@ def current_gold(partials: DataFrame) -> DataFrame:
 
 
 def stream_dedup_rows(spark: SparkSession, folder: str, schema: T.StructType, sink_dir: str, checkpoint_dir: str,
-                      hold: str = "1 hour", timeout_s: float | None = None) -> DataFrame:
+                      timeout_s: float | None = None) -> DataFrame:
     """Drop exact duplicate lines from the landing stream.
 
-    Copies only occur within one export batch (export_id and exported_at are
-    columns), so dedup state is kept for ``hold`` of export time after the
-    newest batch and then evicted. The file sink's commit log makes the output
-    exactly-once across restarts.
+    Copies only occur within one export (export_id is a column), so each micro-batch is compared with the
+    stored lines of its own exports and nothing else: there is no state to hold or to expire, and an export
+    may come late or in parts. Lines are stored under their export and micro-batch, so a replayed
+    batch replaces its own.
     """
-    stream = order_line_stream(spark, folder, schema).withColumn("_ts", F.col("exported_at").cast("timestamp"))
-    deduped = stream.withWatermark("_ts", hold).dropDuplicates([c for c in schema.fieldNames()] + ["_ts"])
-    q = (deduped.drop("_ts").writeStream.format("parquet").option("path", sink_dir)
+    def keep_new(batch: DataFrame, epoch_id: int) -> None:
+        # At most as many ids as the micro-batch has files.
+        exports = [r.export_id for r in batch.select("export_id").distinct().collect()]
+        lines = batch.distinct()
+        try:
+            stored = spark.read.parquet(sink_dir)
+            lines = lines.subtract(stored.where(F.col("export_id").isin(exports) & (F.col("epoch") < epoch_id)).select(*lines.columns))
+        except AnalysisException:
+            pass  # the first batch finds no lines
+        (lines.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("export_id", "epoch").parquet(sink_dir))
+
+    q = (order_line_stream(spark, folder, schema).writeStream.foreachBatch(keep_new)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     run_until_done(q, timeout_s)
-    return spark.read.parquet(sink_dir)
+    return spark.read.parquet(sink_dir).select(*[F.col(f.name).cast(f.dataType) for f in schema])
 
 
 def stream_hourly_volume(spark: SparkSession, folder: str, schema: T.StructType, batches: DataFrame,
                          sink_dir: str, checkpoint_dir: str, timeout_s: float | None = None) -> DataFrame:
     """Lines and distinct batches per feed in tumbling one-hour windows of export time.
 
-    Each micro-batch is joined to the batch table for its feed and reduced to
-    per (hour, feed, export_id) line counts in an epoch log; the result sums
-    lines and counts distinct batches over that small log.
+    Each micro-batch is reduced to line counts per export in a log; the result adds them up
+    over that small log, so an export counts in its hour however late it lands.
     """
-    feeds = batches.select("export_id", "feed")
-    stream = order_line_stream(spark, folder, schema)
-    t = F.col("exported_at")
-    hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
-    # Batches arrive in export-time order, so an hour's counts are final an hour later.
-    stream = stream.withColumn("_ts", t.cast("timestamp")).withWatermark("_ts", "1 hour")
-    partial = (stream.join(feeds, "export_id", "left")
-               .groupBy(F.window("_ts", "1 hour"), hour.alias("window_start"), "feed", "export_id")
-               .agg(F.count(F.lit(1)).alias("lines")))
-    q = (partial.writeStream.outputMode("update").foreachBatch(epoch_log_writer(sink_dir))
+    def count_lines(batch: DataFrame, epoch_id: int) -> None:
+        write(batch.groupBy("export_id", "exported_at").agg(F.count(F.lit(1)).alias("lines")), epoch_id)
+
+    write = epoch_log_writer(sink_dir)
+    q = (order_line_stream(spark, folder, schema).writeStream.foreachBatch(count_lines)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     run_until_done(q, timeout_s)
-    latest = (spark.read.parquet(sink_dir).drop("window").groupBy("window_start", "feed", "export_id")
-              .agg(F.max_by("lines", "epoch").alias("lines")))
-    return latest.groupBy("window_start", "feed").agg(F.sum("lines").alias("lines"),
-                                                      F.count(F.lit(1)).alias("batches"))
+    t = F.col("exported_at")
+    hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+    exports = (spark.read.parquet(sink_dir).groupBy(hour.alias("window_start"), "export_id").agg(F.sum("lines").alias("lines"))
+               .join(batches.select("export_id", "feed"), "export_id", "left"))
+    return exports.groupBy("window_start", "feed").agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("batches"))

@@ -1,10 +1,13 @@
 """State kept between runs, whole-text patterns and components over long chains."""
+import datetime as dt
 from datetime import datetime
 
 from ordermill.functions.dates import parse_timestamp
 from ordermill.operators.graph import connected_components
 from ordermill.operators.typing import type_report
 from ordermill.plans.statuses import order_status_upsert
+from ordermill.session import scratch_folder
+from ordermill.sources.tables import TableStore
 
 
 def _events(spark, folder, rows):
@@ -41,3 +44,21 @@ def test_a_long_chain_is_one_component(spark):
     edges = spark.range(300).selectExpr("id + 1 AS src", "id AS dst").unionAll(spark.createDataFrame([(900, 901), (5, 5)], "src long, dst long"))
     found = {r.node: r.component for r in connected_components(edges).collect()}
     assert found == {**{i: 0 for i in range(301)}, 900: 900, 901: 900}
+
+
+def test_latest_lines_merge_only_touches_their_buckets(spark):
+    from ordermill.plans.statuses import LATEST_LINE_COLUMNS, merge_latest_lines
+    columns = ("orderid string, sku string, export_id long, exported_at timestamp_ntz, orderdate timestamp_ntz, category string, "
+               "quantity long, orderstatus string")
+    day = lambda n: dt.datetime(2024, 1, n)
+    rows = lambda *lines: spark.createDataFrame([(o, "k", e, day(e), day(1), "Toys", q, "Shipped") for o, e, q in lines], columns)
+    store = TableStore(spark, scratch_folder(spark, "latest-test"))
+    merge_latest_lines(store, rows(*[(f"o{i}", 5, i) for i in range(40)]))
+    before = set(store.read("latest_lines").inputFiles())
+    # A newer export of one order, then an older one, then the newer one again.
+    for late in [("o7", 6, 100), ("o7", 2, 200), ("o7", 6, 100)]:
+        merge_latest_lines(store, rows(late))
+    after = store.read("latest_lines")
+    assert len(before - set(after.inputFiles())) == 1 and len(before) > 10
+    assert {r.orderid: r.quantity for r in after.collect()} == {f"o{i}": i for i in range(40)} | {"o7": 100}
+    assert set(LATEST_LINE_COLUMNS) < set(after.columns)

@@ -109,3 +109,31 @@ def test_dedup_stream_restart_emits_each_distinct_line_once(spark):
     out = stream_dedup_rows(spark, folder, schema, sink, ck)
     assert out.count() == 4
     assert out.exceptAll(spark.createDataFrame(first + second, COLS).distinct()).count() == 0
+
+
+def test_late_exports_count_and_lose_no_line(spark):
+    from ordermill.streaming.orders import stream_dedup_rows, stream_hourly_volume
+    root = tempfile.mkdtemp(prefix="stream-late-")
+    days = [dt.datetime(2024, 1, 20, 5), dt.datetime(2024, 3, 1, 7), dt.datetime(2024, 1, 20, 5, 30), dt.datetime(2024, 1, 20, 5)]
+    # Made-up exports: the third lands after a much newer one, and the fourth is the rest of the first, with a copy.
+    parts = [[line(1, days[0], "a", "2024-01-20", "Toys", "2")] * 2, [line(2, days[1], "b", "2024-03-01", "Toys", "1")],
+             [line(3, days[2], "c", "2024-01-20", "Toys", "1")], [line(1, days[3], o, "2024-01-20", "Toys", "2") for o in "ad"]]
+    batches = spark.createDataFrame([(1, "web"), (2, "web"), (3, "web")], "export_id long, feed string")
+    for i, rows in enumerate(parts):
+        spark.createDataFrame(rows, COLS).coalesce(1).write.parquet(f"{root}/in/part{i}")
+        schema = spark.read.parquet(f"{root}/in/part0").schema
+        lines = stream_dedup_rows(spark, f"{root}/in", schema, f"{root}/lines", f"{root}/ck1")
+        hours = stream_hourly_volume(spark, f"{root}/in", schema, batches, f"{root}/hours", f"{root}/ck2")
+    assert lines.schema == schema and sorted(r.orderid for r in lines.collect()) == ["a", "b", "c", "d"]
+    assert sorted(map(tuple, hours.collect())) == [(dt.datetime(2024, 1, 20, 5), "web", 5, 2), (dt.datetime(2024, 3, 1, 7), "web", 1, 1)]
+
+
+def test_landing_takes_files_of_any_width(spark):
+    from ordermill.sources.export_csv import land_export_bodies
+    from ordermill.streaming.landing import land_export_stream
+    root = tempfile.mkdtemp(prefix="stream-wide-")
+    header = ",".join(f"extra{i}" for i in range(70)) + ",OrderID,SKU"
+    body = f"{header}\n{',' * 70}A1,\n"
+    land_export_bodies(spark.createDataFrame([(5, body)], "export_id long, body string"), f"{root}/in")
+    row = land_export_stream(spark, f"{root}/in", f"{root}/out", f"{root}/ck").first()
+    assert (row.orderid, row.sku, row.category, row.export_id) == ("A1", "", None, 5)
