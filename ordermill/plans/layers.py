@@ -285,15 +285,17 @@ def csv_full_refresh(spark: SparkSession, tables_dir: str, database: str = "sale
 
 def run_metrics_log(spark: SparkSession, tables_dir: str, at=None, store_root: str | None = None) -> DataFrame:
     """Append, per layer of one refresh, its row count, column count and names to
-    a run history keyed by the run's audit time; returns the whole history."""
+    a run history keyed by the run's audit time; returns the whole history.
+    A run repeated with the same audit time replaces its own entry."""
     store = TableStore(spark, store_root or scratch_folder(spark, "medallion"))
     run = MedallionRun(spark, tables_dir, store, at)
     run.run()
     from ..functions.dates import ntz_literal
     entry = run.shapes().select(ntz_literal(run.at).alias("run_at"), "layer", "row_count",
                                 "column_count", "column_names")
-    store.append(entry, "run_metrics")
-    return store.read("run_metrics")
+    run_key = f"{run.at:%Y-%m-%dT%H%M%S.%f}" if isinstance(run.at, datetime) else run.at.replace(":", "")
+    store.replace_partitions(entry.withColumn("run", F.lit(f"at {run_key}")), "run_metrics", ["run"])
+    return store.read("run_metrics").drop("run")
 
 
 # --- partitioned and incremental gold ----------------------------------------------------

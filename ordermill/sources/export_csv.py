@@ -25,6 +25,8 @@ from ..operators.columns import normalize_name_expr
 CSV_OPTIONS = {
     "header": "false",
     "multiLine": "true",
+    # Left to find line ends itself, the reader changes those inside quoted fields.
+    "lineSep": "\n",
     "quote": '"',
     "escape": '"',
     "mode": "PERMISSIVE",
@@ -81,10 +83,13 @@ def read_cells(spark: SparkSession, files: str | list[str], folder: str | None =
 def with_cells(raw: DataFrame) -> DataFrame:
     columns = sum(name.startswith("_c") for name in raw.columns)
     n = field_count(columns)
-    # The reader gives null for an empty field.
-    cells = F.when(n <= columns, F.slice(F.array(*[F.coalesce(f"_c{i}", F.lit("")) for i in range(columns)]), F.lit(1), n)).otherwise(
+    # The reader gives null for an empty field, and leaves the first half of a CRLF line end to the last one.
+    last = lambda c, i: F.when((i == n - 1) & F.endswith(c, F.lit("\r")), F.left(c, F.length(c) - 1)).otherwise(c)
+    cells = F.when(n <= columns, F.transform(
+        F.slice(F.array(*[F.coalesce(f"_c{i}", F.lit("")) for i in range(columns)]), F.lit(1), n), last)).otherwise(
         F.raise_error(F.concat(F.lit(f"a CSV record has more than {columns} fields in "), F.col("export_id").cast("string"))))
-    return raw.select("export_id", F.monotonically_increasing_id().alias("_rid"), cells.alias("cells"))
+    blank = F.col("_c0").eqNullSafe("\r") & (n == 1)
+    return raw.where(~blank).select("export_id", F.monotonically_increasing_id().alias("_rid"), cells.alias("cells"))
 
 
 def header_table(cells: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def test_csv_scan_matches_python_csv(spark, tables):
         header, data = records(f["body"])
         for i, row in enumerate(data, start=1):
             for name, value in zip(header, row + [None] * (len(header) - len(row))):
-                v = None if value is None or value in MISSING_TOKENS else value.replace("\r\n", "\n")
+                v = None if value is None or value in MISSING_TOKENS else value
                 want.add((f["export_id"], i, name, v))
     got = {tuple(r) for r in batches.csv_scan(spark, tables).collect()}
     assert got == want

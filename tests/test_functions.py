@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import parse_timestamp
@@ -45,3 +46,16 @@ def test_parse_amount(spark):
     df = one_col(spark, ["12.5", "2,753.49", "-3", "1,00", "4.999", "abc", None])
     got = [None if r[0] is None else str(r[0]) for r in df.select(parse_amount("v")).collect()]
     assert got == ["12.50", "2753.49", "-3.00", None, None, None, None]
+
+
+def test_columns_are_picked_by_type_and_renamed(spark):
+    from pyspark.sql import types as T
+
+    from ordermill.operators.columns import rename_columns, select_by_type
+    df = spark.createDataFrame([("x", 1, "y", 2.0)], "`a.b` string, n long, `Order Date` string, d double")
+    assert select_by_type(df).columns == ["a.b", "Order Date"] and select_by_type(df).first() == ("x", "y")
+    assert select_by_type(df, T.LongType).columns == ["n"]
+    renamed = rename_columns(df, {"a.b": "c", "d": "net amount"})
+    assert renamed.columns == ["c", "n", "Order Date", "net amount"] and renamed.first() == ("x", 1, "y", 2.0)
+    with pytest.raises(ValueError, match="missing columns: .*lost"):
+        rename_columns(df, {"lost": "x"})

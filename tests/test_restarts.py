@@ -35,7 +35,9 @@ def test_medallion_rerun_and_restart_give_identical_tables(spark, tables):
 def test_run_metrics_log_appends_history(spark, tables):
     root = scratch_folder(spark, "metrics-test")
     layers.run_metrics_log(spark, tables, at="2026-01-01 00:00:00", store_root=root)
-    log = layers.run_metrics_log(spark, tables, at="2026-01-02 00:00:00", store_root=root)
+    # The second run is repeated.
+    for _ in range(2):
+        log = layers.run_metrics_log(spark, tables, at="2026-01-02 00:00:00", store_root=root)
     rows = log.collect()
     assert len(rows) == 6
     by_layer = {(r.run_at.day, r.layer): r for r in rows}
@@ -86,3 +88,16 @@ def test_quarantined_batches_stay_out_of_the_layers(spark, tables):
     bronze = store.read(layers.BRONZE_TABLE)
     assert bronze.where(F.col("export_id") == bad_id).count() == 0
     assert bronze.count() == rows.where(F.col("export_id") != bad_id).count()
+
+
+def test_files_landed_before_a_stop_load_once(spark, tables, monkeypatch):
+    root = scratch_folder(spark, "landing-test")
+    good = batches.append_new_batches
+    monkeypatch.setattr(batches, "append_new_batches", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("made-up stop")))
+    with pytest.raises(RuntimeError, match="made-up stop"):
+        batches.bronze_incremental_append(spark, tables, root)
+    monkeypatch.setattr(batches, "append_new_batches", good)
+    whole = batches.bronze_incremental_append(spark, tables, scratch_folder(spark, "landing-test"))
+    for _ in range(2):
+        assert same(batches.bronze_incremental_append(spark, tables, root), whole)
+    assert whole.count() > read_input(spark, tables, "order_rows").count()
