@@ -12,33 +12,35 @@ by their rank among remainders of equal length.
 from __future__ import annotations
 
 import os
-import unicodedata
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
-# Words whose ids a worker process remembers; beyond that it starts anew.
-REMEMBERED_WORDS = 1_000_000
+# Words whose ids a worker process remembers, twice as many at most, and the longest of them: about 100 MB.
+REMEMBERED_WORDS, LONGEST_WORD = 250_000, 40
+# Bytes of token ids that are handed on at a time.
+IDS_AT_ONCE = 4 << 20
 # Remainders that are ranked in one window.
 PIECES_PER_WINDOW = 1000
 
 
 class WordIds:
     """Token ids of texts as little-endian unsigned 32-bit integers, for tokenizers that
-    never join text across a space: every part between spaces is encoded once and
-    remembered."""
+    never join text across a space: every part between spaces is encoded by itself, and
+    those met again while another ``REMEMBERED_WORDS`` are stay remembered."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, part: str) -> bytes:
         """Ids of one non-empty part between spaces."""
@@ -57,9 +59,14 @@ class WordIds:
         for part in text.replace("\n", " ").split(" "):
             ids = known.get(part)
             if ids is None:
-                if len(known) >= REMEMBERED_WORDS:
-                    known.clear()
-                ids = known[part] = self.encode(part) if part else b""
+                ids = self.older.get(part)
+                if ids is None:
+                    ids = self.encode(part) if part else b""
+                if len(part) <= LONGEST_WORD:
+                    if len(known) >= REMEMBERED_WORDS:
+                        self.older, self.known = known, {}
+                        known = self.known
+                    known[part] = ids
             out.append(ids)
         return b"".join(out)
 
@@ -77,19 +84,30 @@ def word_ids(tokenizer_file: str) -> WordIds:
 def cut_documents(docs: DataFrame, tokenizer_file: str, window: int, end_id: int, with_ids: bool) -> DataFrame:
     """One row per piece of each document: whole windows, then what remains of it."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
+
+    def rows_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), columns.values())], list(columns))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = word_ids(tokenizer_file), end_id.to_bytes(4, "little")
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = memoryview(encode(text or "") + end)
+            rows, size = [], 0
+            # Texts are taken from the batch one by one, so only one is held beside it.
+            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+                doc_id, ids = doc_id.as_py(), memoryview(encode(text.as_py() or "") + end)
                 tokens = len(ids) // 4
                 for start in range(0, tokens, window):
                     part = ids[4 * start: 4 * (start + window)]
                     rows.append((doc_id, start, len(part) // 4, zlib.crc32(part), tokens, bytes(part) if with_ids else None))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
-
-    return docs.select("doc_id", "text").mapInPandas(
+                    size += len(part)
+                    if size >= IDS_AT_ONCE:
+                        yield rows_of(rows)
+                        rows, size = [], 0
+            if rows:
+                yield rows_of(rows)
+
+    return docs.select("doc_id", "text").mapInArrow(
         cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary")
 
 
