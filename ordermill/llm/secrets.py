@@ -98,9 +98,11 @@ def character_model(samples: DataFrame) -> list[float]:
 def randomness(text: Column, model: list[float]) -> Column:
     """Mean log-likelihood ratio of the text's character pairs."""
     table = F.split(F.lit(",".join(f"{x:.6g}" for x in model)), ",").cast("array<double>")
-    pairs = F.sequence(F.lit(1), F.length(text) - 1)
-    total = F.aggregate(pairs, F.lit(0.0), lambda s, i: s + F.get(
-        table, F.ascii(F.substr(text, i, F.lit(1))) * 128 + F.ascii(F.substr(text, i + 1, F.lit(1)))))
+    # One pass that remembers the character before: looking each one up in the text would take ever longer.
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(-1).alias("before"))
+    total = F.aggregate(F.transform(F.split(text, ""), F.ascii), start, lambda s, code: F.struct(
+        (s.sum + F.when(s.before < 0, 0.0).otherwise(F.get(table, s.before * 128 + code))).alias("sum"), code.alias("before")),
+        lambda s: s.sum)
     return total / (F.length(text) - 1)
 
 
