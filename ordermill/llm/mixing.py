@@ -68,13 +68,14 @@ def hypergeometric(u: Column, total: Column, good: Column, draws: Column) -> Col
     Probabilities follow from one another by their ratio, over ten standard
     deviations to either side of the mean; what lies beyond is below 1e-20.
     """
-    mean = draws * good / F.greatest(total, F.lit(1))
+    # Products of counts don't fit whole numbers once there are billions of blocks.
+    mean = draws.cast("double") * good / F.greatest(total, F.lit(1))
     width = F.sqrt(mean * (1 - good / F.greatest(total, F.lit(1)))) * 10 + 10
     low = F.greatest(F.lit(0), draws - (total - good), F.floor(mean - width)).cast("long")
     high = F.least(good, draws, F.ceil(mean + width)).cast("long")
 
     def following(p: Column, x: Column) -> Column:
-        return p * (good - x) * (draws - x) / ((x + 1) * (total - good - draws + x + 1))
+        return p * (good - x) * (draws - x) / (x + 1) / (total - good - draws + x + 1)
 
     start = F.struct(F.lit(1.0).alias("p"), F.lit(0.0).alias("sum"), low.alias("at"))
     mass = F.aggregate(F.sequence(low, high), start, lambda s, x: F.struct(
@@ -125,6 +126,11 @@ def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
             .where("count > 0"))
 
 
+def permuted(place: Column, blocks: Column, step: Column) -> Column:
+    """The block at a place of the permuted order: ``place`` times ``step``, modulo the number of blocks."""
+    return F.pmod(place.cast("decimal(19,0)") * step.cast("decimal(19,0)"), blocks.cast("decimal(19,0)")).cast("long")
+
+
 class Mix:
     """A mix of documents: ``documents`` has one row per document with its size and its
     source's target; ``pieces`` has one row per run of a document's words in a block,
@@ -135,9 +141,9 @@ class Mix:
         self.documents, self.pieces = documents, pieces
 
     def taken(self) -> DataFrame:
-        """The documents with ``taken``: the words that the mix takes, repeats counted."""
+        """The documents with ``taken``, the words that the mix takes, repeats counted, and the ``shards`` they go to."""
         words = self.pieces.groupBy(F.col("doc_id").alias("_id"), F.col("source_rank").alias("_rank")).agg(
-            F.sum("words").alias("taken"))
+            F.sum("words").alias("taken"), F.array_sort(F.collect_set("shard")).alias("shards"))
         return (self.documents.join(words, F.col("doc_id").eqNullSafe(F.col("_id"))
                                     & (F.col("source_rank") == F.col("_rank")), "left")
                 .drop("_id", "_rank").withColumn("taken", F.coalesce("taken", F.lit(0).cast("long"))))
@@ -189,7 +195,7 @@ def mix_sources(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, most_rep
     dealt = (deal_blocks(sources, max(1, math.ceil(total / shard_words)), seed)
              .join(sources.select("source_rank", "blocks"), "source_rank")
              .withColumn("_place", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("count") - 1)))
-             .select("source_rank", "shard", F.pmod(F.pmod("_place", "blocks") * step, "blocks").alias("block")))
+             .select("source_rank", "shard", permuted(F.pmod("_place", "blocks"), F.col("blocks"), step).alias("block")))
     local = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "source_rank", "block"), "source_rank", "block",
                                                 "pass", "doc_id", "start")
     return Mix(placed.drop("quota", "_offset"),

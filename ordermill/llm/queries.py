@@ -30,9 +30,9 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document a mix of all sources by weight 5, 2, 1 takes."""
+    """How many words of each document a mix of all sources by weight 5, 2, 1 takes, and the shards they go to."""
     mix = mix_sources(table(spark, tables_dir, "documents"))
-    return mix.taken().select("doc_id", "size", "source_size", "target", "taken")
+    return mix.taken().select("doc_id", "size", "source_size", "target", "taken", "shards")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,12 @@ from ..session import cut_lineage
 SENT_IDS = 1_000_000
 
 
+def rows_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in the one column of ``ids``. Texts are shuffled only beyond ``SENT_IDS`` ids."""
+    ids = cut_lineage(ids.toDF("doc_id").distinct())
+    return docs.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left_semi").select(*docs.columns)
+
+
 def documents_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The doc_id and text of the rows of ``docs`` whose doc_id is in the one column of ``ids``."""
-    ids = cut_lineage(ids.toDF("doc_id").distinct())
-    return docs.select("doc_id", "text").join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left_semi")
+    return rows_in(docs.select("doc_id", "text"), ids)
