@@ -10,17 +10,18 @@ from ordermill.llm.near_duplicates import near_duplicates
 from ordermill.llm.packing import pack_documents
 from ordermill.llm.quality import judge_quality
 from ordermill.llm.secrets import redact, scan_secrets
+from ordermill.llm.selection import rows_in
 from ordermill.session import scratch_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return docs.join(judge_quality(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return rows_in(docs, judge_quality(docs).where("kept").select("doc_id"))
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return rows_in(docs, near_duplicates(docs).where("kept").select("doc_id"))
 
 
 def secret_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
