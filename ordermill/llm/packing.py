@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
-# Words whose ids a worker process remembers, twice as many at most, and the longest of them: about 100 MB.
-REMEMBERED_WORDS, LONGEST_WORD = 250_000, 40
+# Words whose ids a worker process remembers, twice as many at most, and the longest of them: about 40 MB.
+REMEMBERED_WORDS, LONGEST_WORD = 100_000, 40
 # Bytes of token ids that are handed on at a time.
-IDS_AT_ONCE = 4 << 20
+IDS_AT_ONCE = 1 << 20
 # Remainders that are ranked in one window.
 PIECES_PER_WINDOW = 1000
 
