@@ -71,4 +71,5 @@ REPORTS_WITH_SQL = (
     "gold_without_status",
     "order_summary",
     "product_abc_xyz",
+    "validated_gold_refresh",
 )
