@@ -7,7 +7,8 @@ filters the pairs; the full sets confirm what is left.
 
 Large groups cost no pairs within them. Equal sets are one from the start. Every list
 first links its members to one of them only; members that this leaves in different
-components are then compared with all others of their lists.
+components are then compared with all others of their lists. Near copies share many lists
+that begin with the same set, so such lists are compared as one.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from .words import scramble, shingles, word_hashes
 # similarity allowed, 0.8, share no key once in a hundred thousand pairs; at 0.85, once in two million.
 SKETCH, RUN = 32, 3
 # Retained hashes for comparing the members of a list, and how many members are compared at a time.
-WIDE, BLOCK = 1024, 512
+WIDE, BLOCK = 1024, 1024
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
@@ -92,12 +93,12 @@ def confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
 def _overlaps(sketches: list[np.ndarray]) -> np.ndarray:
     """One row of bits per sketch, one column per value that more than one of them holds."""
     values, at, times = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
-    column = np.cumsum(times > 1) - 1
-    bits = np.zeros((len(sketches), (column[-1] + 64) // 64 * 64), np.uint8)
-    rows = np.repeat(np.arange(len(sketches)), [len(x) for x in sketches])
     shared = times[at] > 1
-    bits[rows[shared], column[at[shared]]] = 1
-    return np.packbits(bits, axis=1).view(np.uint64)
+    column = (np.cumsum(times > 1) - 1)[at[shared]]
+    rows = np.repeat(np.arange(len(sketches)), [len(x) for x in sketches])[shared]
+    bits = np.zeros((len(sketches), np.count_nonzero(times > 1) // 64 + 1), np.uint64)
+    np.bitwise_or.at(bits, (rows, column // 64), np.uint64(1) << (column % 64).astype(np.uint64))
+    return bits
 
 
 def compare_lists(members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -201,7 +202,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     labels = connected_components(links, "a", "b")
 
     # What its lists' first sets leave apart is compared with all other members of its lists. Two members have been compared.
-    placed = labelled(labelled(postings, labels, "id", "component"), labels, "first", "main")
+    joined = postings.select("id", "first", F.col("first").alias("key")).distinct()
+    placed = labelled(labelled(joined, labels, "id", "component"), labels, "first", "main")
     apart = placed.withColumn("apart", F.col("component") != F.col("main"))
     lists = apart.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.max("apart").alias("open")).where("open")
     rest = cut_lineage(compare_lists(apart.join(lists.select("key", "members"), "key"), docs, width, percent))
