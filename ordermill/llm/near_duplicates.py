@@ -29,7 +29,8 @@ from .words import scramble, shingles, word_hashes
 # Retained hashes of a set, and how many neighbouring ones make a key. Two sets at the lowest
 # similarity allowed, 0.8, share no key once in a hundred thousand pairs; at 0.85, once in two million.
 SKETCH, RUN = 32, 3
-# Retained hashes for comparing the members of a list, and how many members are compared at a time.
+# Retained hashes for comparing the members of a list, and how many members of that size are compared at a time.
+# Of smaller sets more are, as many as need the same memory.
 WIDE, BLOCK = 1024, 1024
 
 
@@ -104,7 +105,7 @@ def _overlaps(sketches: list[np.ndarray]) -> np.ndarray:
 def compare_lists(members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs (a, b) from different components of a list that may be similar enough.
 
-    ``members`` has key, id, component, apart and the list's ``members``. Long lists are
+    ``members`` has key, id, component, apart and the list's ``members`` and ``largest`` set. Long lists are
     dealt out as pairs of blocks. Longer sketches, of 32 bits a value, bound the similarity here:
     sets no larger than one are compared whole, and of their pairs one per two components
     is enough.
@@ -117,7 +118,7 @@ def compare_lists(members: DataFrame, docs: DataFrame, width: int, percent: int)
                                               pa.array([x for _, x in sets], pa.binary())], ["id", "n", "wide"])
 
     wide = documents_in(docs, members.select("id")).mapInArrow(widen, "id long, n long, wide binary")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    blocks = F.ceil(F.col("members") / BLOCK / F.sqrt(WIDE / F.least("largest", F.lit(WIDE)))).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     tasks = (members.withColumn("blocks", blocks).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -202,11 +203,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     labels = connected_components(links, "a", "b")
 
     # What its lists' first sets leave apart is compared with all other members of its lists. Two members have been compared.
-    joined = postings.select("id", "first", F.col("first").alias("key")).distinct()
+    joined = postings.select("id", "n_shingles", "first", F.col("first").alias("key")).distinct()
     placed = labelled(labelled(joined, labels, "id", "component"), labels, "first", "main")
     apart = placed.withColumn("apart", F.col("component") != F.col("main"))
-    lists = apart.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.max("apart").alias("open")).where("open")
-    rest = cut_lineage(compare_lists(apart.join(lists.select("key", "members"), "key"), docs, width, percent))
+    lists = apart.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.max("n_shingles").alias("largest"), F.max("apart").alias("open")).where("open")
+    rest = cut_lineage(compare_lists(apart.join(lists.select("key", "members", "largest"), "key"), docs, width, percent))
     rest = labelled(labelled(rest, labels, "a", "ca"), labels, "b", "cb").where("ca <> cb").select("a", "b")
     links = links.unionAll(confirm(rest, docs, width, percent))
     labels = connected_components(links, "a", "b")
