@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Files that a job takes into one micro-batch: enough to keep a cluster busy and to spread a micro-batch's fixed cost.
+FILES_PER_BATCH = 16
+
 
 def epoch_log_writer(path: str):
     """A foreachBatch function storing each micro-batch under ``epoch=<id>``.

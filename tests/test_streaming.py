@@ -137,3 +137,17 @@ def test_landing_takes_files_of_any_width(spark):
     land_export_bodies(spark.createDataFrame([(5, body)], "export_id long, body string"), f"{root}/in")
     row = land_export_stream(spark, f"{root}/in", f"{root}/out", f"{root}/ck").first()
     assert (row.orderid, row.sku, row.category, row.export_id) == ("A1", "", None, 5)
+
+
+def test_gold_stream_judges_each_export_by_those_before_it(spark):
+    root = tempfile.mkdtemp(prefix="stream-gold-file-")
+    days = [dt.datetime(2024, 1, d) for d in (20, 21, 22)]
+    # Made-up exports. The second raises the watermark to 2024-01-18, which only the third meets.
+    exports = [[line(1, days[0], "a", "2024-01-17", "Toys", "1")], [line(2, days[1], "b", "2024-01-25", "Toys", "2")],
+               [line(3, days[2], "c", "2024-01-17", "Toys", "4"), line(3, days[2], "d", "2024-01-18", "Toys", "8")]]
+    for name, files in (("together", [sum(exports, [])]), ("newest first", exports[::-1])):
+        for i, rows in enumerate(files):
+            spark.createDataFrame(rows, COLS).coalesce(1).write.parquet(f"{root}/{name}/in/part{i}")
+            schema = spark.read.parquet(f"{root}/{name}/in/part0").schema
+            out = stream_gold_daily(spark, f"{root}/{name}/in", schema, f"{root}/{name}/out", f"{root}/{name}/ck")
+        assert {(r.order_day.day, r.gross_revenue) for r in out.collect()} == {(17, 1), (18, 8), (25, 2)}
