@@ -163,3 +163,15 @@ def test_dedup_stream_takes_many_exports_at_once(spark):
     # One micro-batch, and no folder for each export.
     assert os.listdir(f"{root}/ck/commits").count("1") == 0
     assert [d for d in os.listdir(f"{root}/out/lines") if "=" in d] == ["epoch=0"]
+
+
+def test_hourly_volume_takes_many_files_at_once(spark):
+    from ordermill.streaming.orders import stream_hourly_volume
+    root = tempfile.mkdtemp(prefix="stream-hours-")
+    at = dt.datetime(2024, 1, 20, 5, 30)
+    rows = spark.createDataFrame([line(i, at, "a", "2024-01-20", "Toys", "2") for i in range(12)], COLS)
+    rows.repartition(6, "export_id").write.parquet(f"{root}/in")
+    feeds = spark.createDataFrame([(i, "web") for i in range(12)], "export_id long, feed string")
+    hours = stream_hourly_volume(spark, f"{root}/in", rows.schema, feeds, f"{root}/out", f"{root}/ck")
+    assert [tuple(r) for r in hours.collect()] == [(dt.datetime(2024, 1, 20, 5), "web", 12, 12)]
+    assert [d for d in os.listdir(f"{root}/out") if "=" in d] == ["epoch=0"]
