@@ -173,15 +173,16 @@ def duplicate_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch: lines, exact in-batch copies, and lines whose content (all columns
     but the batch ones) already came in an earlier batch."""
     rows = read_input(spark, tables_dir, "order_rows")
-    content = [quote(c) for c in rows.columns if c not in ("export_id", "exported_at")]
-    # Equal rows are counted once per batch first, so copies never travel twice.
-    per_row = rows.groupBy(*[quote(c) for c in rows.columns]).agg(F.count(F.lit(1)).alias("n"))
-    first = F.min(F.struct("exported_at", "export_id")).over(Window.partitionBy(*content))
-    per_row = per_row.withColumn("_repeat", F.struct("exported_at", "export_id") > first)
-    return per_row.groupBy("export_id").agg(
-        F.sum("n").alias("lines"),
-        (F.sum("n") - F.count(F.lit(1))).alias("exact_copies"),
-        F.coalesce(F.sum(F.when(F.col("_repeat"), F.col("n"))), F.lit(0)).alias("cross_batch_lines"))
+    # A digest stands for a line's content, so whole lines are neither moved nor held. Lengths keep neighbouring values apart.
+    texts = [F.col(quote(c)).cast("string") for c in rows.columns if c not in ("export_id", "exported_at")]
+    parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    lines = rows.select("export_id", "exported_at", F.unhex(F.sha2(F.concat(*parts), 256)).alias("_content"))
+    # Lines of equal content, oldest batch first, are told apart one after the other; no table of them is built.
+    in_turn = Window.partitionBy("_content").orderBy("exported_at", "export_id")
+    before = F.lag(F.struct("exported_at", "export_id")).over(in_turn)
+    lines = lines.select("export_id", (before == F.struct("exported_at", "export_id")).alias("_copy"), (F.rank().over(in_turn) > 1).alias("_repeat"))
+    return lines.groupBy("export_id").agg(F.count(F.lit(1)).alias("lines"), F.count_if("_copy").alias("exact_copies"),
+                                          F.count_if("_repeat").alias("cross_batch_lines"))
 
 
 def parse_export_files_as_text(spark: SparkSession, files: DataFrame, store: TableStore,

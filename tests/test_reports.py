@@ -1,4 +1,5 @@
 """Reports checked against their DuckDB statements and against brute force."""
+import datetime as dt
 import math
 import os
 from collections import Counter
@@ -183,3 +184,14 @@ def test_order_status_upsert_rules(spark, tables_dir):
     assert first == {"o1": ("Delivered", 2), "o2": ("SHIPPED", 5)}
     again = {r.orderid: (r.status, r.update_id) for r in statuses.order_status_upsert(spark, tables_dir, store).collect()}
     assert again == first
+
+
+def test_duplicate_report_moves_no_whole_lines(spark, tables_dir):
+    at = dt.datetime(2024, 1, 1)
+    # Made-up lines: two pairs of values that read the same when put together, a copy, and a repeat in a later batch.
+    rows = [(1, at, "ab", "c"), (1, at, "a", "bc"), (1, at, None, "-"), (1, at, "-", None), (1, at, "ab", "c"), (2, at, "ab", "c"), (2, at, "ab", "c")]
+    spark.createDataFrame(rows, "export_id long, exported_at timestamp_ntz, orderid string, sku string").write.parquet(f"{tables_dir}/order_rows.parquet")
+    report = batches.duplicate_row_report(spark, tables_dir)
+    assert sorted(map(tuple, report.collect())) == [(1, 5, 1, 0), (2, 2, 1, 2)]
+    moved = [x for x in report._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in x]
+    assert moved and not any("orderid" in x for x in moved)
