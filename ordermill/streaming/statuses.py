@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ..functions.dates import micros_between, ntz_literal
 from ..plans.statuses import STATE_COLUMNS, latest_per_order, valid_events
-from .common import epoch_log_writer, run_until_done
+from .common import FILES_PER_BATCH, epoch_log_writer, run_until_done
 
 
 def current_events(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
@@ -24,7 +24,7 @@ def current_events(spark: SparkSession, folder: str, schema: T.StructType, files
 
 
 def stream_order_state(spark: SparkSession, folder: str, schema: T.StructType, sink_dir: str, checkpoint_dir: str,
-                       files_per_batch: int = 1, timeout_s: float | None = None) -> DataFrame:
+                       files_per_batch: int = FILES_PER_BATCH, timeout_s: float | None = None) -> DataFrame:
     """Keep each order's latest status from events that arrive out of order and twice.
 
     A streaming aggregation keeps, per orderid in the state store, the event with
@@ -39,7 +39,7 @@ def stream_order_state(spark: SparkSession, folder: str, schema: T.StructType, s
 
 
 def stream_overdue_shipments(spark: SparkSession, folder: str, schema: T.StructType, sink_dir: str, checkpoint_dir: str,
-                             overdue_days: int = 14, files_per_batch: int = 1, timeout_s: float | None = None) -> DataFrame:
+                             overdue_days: int = 14, files_per_batch: int = FILES_PER_BATCH, timeout_s: float | None = None) -> DataFrame:
     """Open alerts for orders shipped more than ``overdue_days`` ago without a later change.
 
     The clock is the greatest time of any change seen, so alerts open as other orders' events move it on.
