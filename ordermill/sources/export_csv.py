csv_scan: fields of a CSV record are counted once, not once per cell

Symptom: one export file with an extra column made reading all the other files several times dearer, so CPU time grew faster than the lines read (power 1.6).
Evidence: records with fewer fields than the widest one come with their text, and a regular expression ran over that text for each cell, in both the header and the data pass: 20 and 22 of 45 CPU seconds.
Fix: the number of fields is a column of its own, worked out before the cells are taken apart.
Effect: at 1 GB of input CPU 953 -> 306 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4197 -> 764 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 3.05 GB, longest task 28 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 914 -> 306 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 27 -> 7 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -82,7 +82,8 @@ def read_cells(spark: SparkSession, files: str | list[str], folder: str | None =
 
 def with_cells(raw: DataFrame) -> DataFrame:
     columns = sum(name.startswith("_c") for name in raw.columns)
-    n = field_count(columns)
+    # A column of its own, so that a record's fields are counted once and not again for each of its cells.
+    raw, n = raw.withColumn("_fields", field_count(columns)), F.col("_fields")
     # The reader gives null for an empty field, and leaves the first half of a CRLF line end to the last one.
     last = lambda c, i: F.when((i == n - 1) & F.endswith(c, F.lit("\r")), F.left(c, F.length(c) - 1)).otherwise(c)
     cells = F.when(n <= columns, F.transform(

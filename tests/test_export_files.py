@@ -59,6 +59,22 @@ def test_wide_files_keep_all_fields_and_overlong_records_fail(spark, tables_dir)
                 export_csv.long_form(records).collect()
 
 
+def test_records_narrower_than_the_widest_file_are_counted_once(spark, tables_dir):
+    # Made-up files: one wider than the others, line ends of both kinds, blank, empty and short lines, a null text and id, a repeated id.
+    bodies = [(1, "a,b,c\n1,2,3\n"), (2, 'a,b\r\n"x,\r\ny",\r\n\r\n3\r\n,4\r\n'), (3, "a\n"), (4, ""), (5, None), (None, "a\n1\n"), (6, "a,b\n5,6\n"), (6, "a,b\n5,6\n")]
+    folder = export_csv.land_export_bodies(spark.createDataFrame(bodies, "export_id long, body string").coalesce(1), os.path.join(tables_dir, "landed"))
+    cells = export_csv.read_cells(spark, folder)
+    rows = export_csv.long_form(export_csv.data_records(cells, export_csv.header_table(cells)))
+    assert sorted(((r.export_id, r.line_no, r.column_name, r.value) for r in rows.collect()), key=lambda r: r[:3]) == [
+        (1, 1, "a", "1"), (1, 1, "b", "2"), (1, 1, "c", "3"),
+        (2, 1, "a", "x,\r\ny"), (2, 1, "b", None), (2, 2, "a", "3"), (2, 2, "b", None), (2, 3, "a", None), (2, 3, "b", "4"),
+        (6, 1, "a", "5"), (6, 1, "b", "6"), (6, 2, "a", "a"), (6, 2, "b", "b"), (6, 3, "a", "5"), (6, 3, "b", "6")]
+    # The text of a record is searched beside its cells, not for each of them.
+    plan = cells._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert any("regexp_replace" in step for step in plan)
+    assert not any("regexp_replace" in step and "lambdafunction" in step for step in plan)
+
+
 def test_header_reports_match_python(spark, tables):
     expected = list(batches.ORDER_COLUMNS)
     drift, heads = {}, set()
