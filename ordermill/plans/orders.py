orders_never_exported: order lines meet the status events once, as distinct ids

Symptom: status events were read and shuffled twice, and every order line was shuffled, to find the orders without a line.
Evidence: a semi-join before the anti-join was meant to let Spark send a Bloom filter to the order lines, but the plan has none, even with the size limit for such filters lowered to one byte. Over 1.8 million lines and 808,035 events it took a scan, a shuffle and a sort-merge join.
Fix: the distinct order ids go straight into the anti-join; repeated ids are dropped before the shuffle, so an id with very many lines stays small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1179 -> 460 s, shuffle 0.93 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.76 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 531 -> 388 MB; at 6 GB of input CPU 4794 -> 1519 s, shuffle 5.33 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 4.53 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 564 -> 436 MB; with hot keys, at 1 GB of input CPU 955 -> 506 s, shuffle 0.86 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.76 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 497 -> 355 MB.

@@ -58,15 +58,14 @@ def order_ids_in_files(spark: SparkSession, export_files: DataFrame) -> DataFram
 def orders_never_exported(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders with status events but no landed line, and whether a pending export file holds them.
 
-    Order lines are first reduced to those of orders with events: a semi-join, for which Spark sends a
-    Bloom filter of those ids to the scan once the lines are many. Only what passes is shuffled.
+    Of the order lines only the distinct ids are shuffled, so an order with very many lines travels as a few rows.
     """
     events = valid_events(read_input(spark, tables_dir, "status_updates"))
     # A repeated event is the same row again.
     known = events.select("orderid", "status", "changed_at", "update_id").distinct().groupBy("orderid").agg(
         F.max_by("status", F.struct("changed_at", "update_id")).alias("status"), F.count(F.lit(1)).alias("events"),
         F.min("changed_at").alias("first_changed_at"), F.max("changed_at").alias("last_changed_at"))
-    exported = read_input(spark, tables_dir, "order_rows").select("orderid").join(known.select("orderid"), "orderid", "left_semi").distinct()
+    exported = read_input(spark, tables_dir, "order_rows").select("orderid").distinct()
     pending = order_ids_in_files(spark, read_input(spark, tables_dir, "export_files")).withColumn("in_pending_file", F.lit(True))
     return (known.join(exported, "orderid", "left_anti").join(pending, "orderid", "left")
             .withColumn("in_pending_file", F.coalesce("in_pending_file", F.lit(False))))

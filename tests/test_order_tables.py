@@ -51,6 +51,18 @@ def test_orders_never_exported(spark, tables_dir):
                      "spaced": ("Shipped", 1, DAY, DAY, False)}
 
 
+def test_orders_never_exported_reads_each_table_once(spark, tables_dir):
+    lines = [{"orderid": x, "export_id": 1} for x in ("landed", "landed", None, None, "", "unknown")]
+    order_rows(spark, lines).write.parquet(f"{tables_dir}/order_rows.parquet")
+    events = [(i, x, "Shipped", DAY, DAY, "", None) for i, x in enumerate(("landed", "", "lost", "lost", None))]
+    spark.createDataFrame(events, EVENT).write.parquet(f"{tables_dir}/status_updates.parquet")
+    spark.createDataFrame([], "export_id long, file_name string, body string").write.parquet(f"{tables_dir}/export_files.parquet")
+    found = orders.orders_never_exported(spark, tables_dir)
+    assert [(r.orderid, r.events, r.in_pending_file) for r in found.collect()] == [("lost", 2, False)]
+    # Status events and order lines; the files come as CSV.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("] parquet") == 2
+
+
 def test_product_classes_on_their_limits(spark):
     def sales(sku, *monthly):
         return [(dt.datetime(2024, 1 + m, 5), sku, units) for m, units in enumerate(monthly) if units is not None]
