@@ -69,6 +69,25 @@ def test_csv_refresh_replaces_each_layer_and_restarts(spark, database, tables_di
     assert rows(layers.csv_full_refresh(spark, tables_dir, database, start_from="silver")) == [(day, "Toys", 4, 0, 1, 4.0)]
 
 
+def test_refresh_with_one_wider_file_counts_fields_once_a_record(spark, database, tables_dir, monkeypatch):
+    # Made-up files: the second has a column more, and lines without an id, a category or anything at all.
+    wide = "OrderID,OrderDate,OrderStatus,Category,Quantity,Note\nD,2024-01-01,Shipped,Toys,4,\n,2024-01-01,Shipped,Toys,1,x\n\nE,2024-01-01,Shipped\n"
+    plans, replace = [], layers.TableStore.replace
+
+    def watched(self, df, *args, **options):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return replace(self, df, *args, **options)
+
+    monkeypatch.setattr(layers.TableStore, "replace", watched)
+    write_files(spark, tables_dir, [FILES[0], (2, "b.csv", wide)])
+    gold = rows(layers.csv_full_refresh(spark, tables_dir, database))
+    day = rows(spark.sql("SELECT timestamp_ntz'2024-01-01 00:00:00'"))[0][0]
+    assert gold == [(day, "Toys", 15, 12, 3, 5.0)]
+    steps = [step for plan in plans for step in plan.splitlines()]
+    assert any("regexp_replace" in step for step in steps)
+    assert not any("regexp_replace" in step and "lambdafunction" in step for step in steps)
+
+
 def test_refresh_from_a_csv_path(spark, database, tables_dir):
     for export_id, name, body in FILES[:2]:
         with open(os.path.join(tables_dir, name), "w", newline="") as f:
